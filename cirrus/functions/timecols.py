@@ -37,3 +37,11 @@ def utc_second(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, microseconds as the fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
+
+
+def wall_clock_as_utc(ntz: Column) -> Column:
+    """A zone-less date-time read as a UTC instant (whole seconds), without the session zone."""
+    seconds_of_day = (F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)).cast("long")
+    return F.timestamp_micros(
+        F.unix_date(F.to_date(ntz)).cast("long") * F.lit(MICROS_PER_DAY) + seconds_of_day * F.lit(MICROS_PER_SECOND)
+    )

@@ -217,19 +217,24 @@ def post_tokens(posts: DataFrame, keep: tuple[str, ...] = (),
 
     Columns ``payload_id, pos, token_ok, raw_key, raw_value, column_name``
     plus the ``keep`` columns of the message; messages that are not valid
-    UTF-8 give no rows.
+    UTF-8 give no rows. The split is exploded first, so every per-token
+    expression is an ordinary column inside whole-stage code generation.
     """
+    tok = F.col("token")
+    ok = (F.length(tok) - F.length(F.replace(tok, F.lit("="), F.lit("")))) == 1
+    key = F.when(F.col("token_ok"), F.substring_index(tok, "=", 1))
     return (
         posts.select("payload_id", *keep, py_strip(utf8_or_null(F.col("body"))).alias("message"))
         .filter(F.col("message").isNotNull())
-        .select("payload_id", *keep, F.inline(token_array(F.col("message"), mapping)))
+        .select("payload_id", *keep, F.posexplode(F.split(F.col("message"), ",", -1)).alias("p", "token"))
+        .withColumn("token_ok", ok)
         .select(
             "payload_id",
-            "pos",
-            F.col("ok").alias("token_ok"),
-            F.col("key").alias("raw_key"),
-            F.col("value").alias("raw_value"),
-            F.col("column").alias("column_name"),
+            (F.col("p") + 1).cast("int").alias("pos"),
+            "token_ok",
+            key.alias("raw_key"),
+            F.when(F.col("token_ok"), F.substring_index(tok, "=", -1)).alias("raw_value"),
+            F.try_element_at(_field_map(mapping), key).alias("column_name"),
             *keep,
         )
     )

@@ -30,17 +30,18 @@ def previous_row(
     order: Sequence[str],
     carry: Sequence[str],
     prefix: str = "prev_",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``order + carry``: the previous row's values.
 
-    Rows are ordered within ``key`` by ``order`` (the first order column must
-    be the timestamp); the first row of a key gets NULLs. Ties in ``order``
-    must not occur (end the order with a unique id).
+    Rows are ordered within ``key`` by ``order``; the first row of a key gets
+    NULLs. Ties in ``order`` must not occur (end the order with a unique id).
+    Work is split by ``bucket``, which must not decrease along the order;
+    by default it is the UTC day of the first order column (a timestamp).
     """
     key, order, carry = list(key), list(order), list(carry)
-    ts = order[0]
     fields = order + [c for c in carry if c not in order]
-    base = _with_day(df, ts)
+    base = df.withColumn(_DAY, bucket if bucket is not None else utc_day(F.col(order[0])))
     w_day = Window.partitionBy(*key, _DAY).orderBy(*order)
     within = base.select(
         "*",
@@ -135,3 +136,110 @@ def bucket_prefix_max(
     earlier = summary.select(*key, "__b", F.max("__m").over(w_b).alias("__before"))
     joined = within.join(earlier, [*key, "__b"], "left")
     return joined.select(*[F.col(c) for c in df.columns], F.greatest("__in", "__before").alias(out))
+
+
+def lower_median(df: DataFrame, key: Sequence[str], value: str, out: str = "median", accuracy: int = 10_000) -> DataFrame:
+    """Exact lower median of ``value`` per ``key`` (the lower middle value for an even count).
+
+    A quantile sketch first brackets the median rank of each group; only
+    the rows inside the bracket are ranked, so no task sorts a whole large
+    group. Groups whose bracket misses the rank (small groups, heavy ties)
+    are ranked in full, which keeps the answer exact.
+    """
+    key = list(key)
+    delta = 4.0 / accuracy
+    bounds = df.groupBy(*key).agg(
+        F.count(value).alias("__n"),
+        F.percentile_approx(value, [0.5 - delta, 0.5 + delta], accuracy).alias("__q"),
+    )
+    bounds = bounds.select(*key, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
+    v = F.col(value)
+    counted = df.join(bounds, key).groupBy(*key, "__n", "__lo", "__hi").agg(
+        F.count_if(v < F.col("__lo")).alias("__below"),
+        F.count_if(v <= F.col("__hi")).alias("__upto"),
+    )
+    k = F.floor((F.col("__n") + 1) / 2)
+    bracket = counted.select(
+        *key,
+        k.alias("__k"),
+        F.when((F.col("__below") < k) & (F.col("__upto") >= k), F.col("__lo")).alias("__lo"),
+        F.when((F.col("__below") < k) & (F.col("__upto") >= k), F.col("__hi")).alias("__hi"),
+        F.when((F.col("__below") < k) & (F.col("__upto") >= k), F.col("__below")).otherwise(F.lit(0)).alias("__below"),
+    )
+    inside = df.join(bracket, key).filter(
+        F.col("__lo").isNull() | ((v >= F.col("__lo")) & (v <= F.col("__hi")))
+    )
+    w = Window.partitionBy(*key).orderBy(value)
+    ranked = inside.select(*key, value, "__k", "__below", F.row_number().over(w).alias("__r"))
+    return ranked.filter(F.col("__below") + F.col("__r") == F.col("__k")).select(*key, F.col(value).alias(out))
+
+
+def nearest_match(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_ts: str,
+    right_ts: str,
+    take: Sequence[str],
+) -> DataFrame:
+    """As-of join: each left row gets the ``take`` columns of the right row of the
+    same key nearest in time (the earlier one on a tie); NULLs when the key has
+    no right rows.
+
+    Both sides are stacked, ordered by time within (key, day) and scanned
+    with ``last``/``first`` ignoring nulls; the nearest right row across a
+    day boundary comes from per-day first/last summaries. No row pairs are
+    formed and no task holds more than one day of one key.
+    """
+    take = list(take)
+    r = right.select(
+        F.col(key), F.col(right_ts).alias("__t"), F.lit(0).alias("__side"),
+        F.struct(F.col(right_ts).alias("__rt"), *[F.col(c) for c in take]).alias("__r"),
+    )
+    lcols = [c for c in left.columns if c != key]
+    l_ = left.select(
+        F.col(key), F.col(left_ts).alias("__t"), F.lit(1).alias("__side"),
+        F.lit(None).cast(r.schema["__r"].dataType).alias("__r"),
+        F.struct(*[F.col(c) for c in lcols]).alias("__l"),
+    )
+    stacked = r.withColumn("__l", F.lit(None).cast(l_.schema["__l"].dataType)).unionByName(l_)
+    stacked = stacked.withColumn(_DAY, utc_day(F.col("__t")))
+    order = [F.col("__t"), F.col("__side")]
+    w_prev = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w_next = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    scanned = stacked.select(
+        key, _DAY, "__t", "__side", "__l",
+        F.last("__r", ignorenulls=True).over(w_prev).alias("__prev"),
+        F.first("__r", ignorenulls=True).over(w_next).alias("__next"),
+    ).filter(F.col("__side") == 1)
+    days = stacked.filter(F.col("__side") == 0).groupBy(key, _DAY).agg(
+        F.min_by("__r", "__t").alias("__first"), F.max_by("__r", "__t").alias("__last")
+    )
+    w_days_before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    w_days_after = Window.partitionBy(key).orderBy(_DAY).rowsBetween(1, Window.unboundedFollowing)
+    carry = days.select(
+        key, _DAY,
+        F.last("__last", ignorenulls=True).over(w_days_before).alias("__cprev"),
+        F.first("__first", ignorenulls=True).over(w_days_after).alias("__cnext"),
+    )
+    # Days with left rows but no right rows still need the neighbouring days.
+    left_days = scanned.select(key, _DAY).distinct()
+    all_days = left_days.unionByName(days.select(key, _DAY)).distinct()
+    day_rows = all_days.join(days, [key, _DAY], "left")
+    carry = day_rows.select(
+        key, _DAY,
+        F.last("__last", ignorenulls=True).over(w_days_before).alias("__cprev"),
+        F.first("__first", ignorenulls=True).over(w_days_after).alias("__cnext"),
+    )
+    joined = scanned.join(carry, [key, _DAY], "left")
+    prev = F.coalesce(F.col("__prev"), F.col("__cprev"))
+    nxt = F.coalesce(F.col("__next"), F.col("__cnext"))
+    t = F.unix_micros(F.col("__t"))
+    d_prev = t - F.unix_micros(prev["__rt"])
+    d_next = F.unix_micros(nxt["__rt"]) - t
+    best = F.when(prev.isNull(), nxt).when(nxt.isNull(), prev).when(d_next < d_prev, nxt).otherwise(prev)
+    return joined.select(
+        key,
+        *[F.col("__l")[c].alias(c) for c in lcols],
+        *[best[c].alias(c) for c in take],
+    )
