@@ -25,16 +25,19 @@ BAD_SHAPE = "bad_shape"
 
 
 def zip_names_values(names: Column, values: Column) -> Column:
-    """Map of names to values by position, up to the shorter list; later names win."""
+    """Map of names to values by position, up to the shorter list; later names win.
+
+    ``arrays_zip`` pairs the two lists once; the fold then adds each pair
+    after removing any earlier entry of the same name, so its lambda reads
+    only its own arguments.
+    """
     n = F.least(F.size(names), F.size(values))
-    idx = F.sequence(F.lit(0), n - 1)
-    pairs = F.when(n > 0, F.transform(idx, lambda i: F.struct(F.get(names, i).alias("k"), F.get(values, i).alias("v"))))
-    reversed_pairs = F.reverse(pairs)
-    keys_rev = F.transform(reversed_pairs, lambda p: p["k"])
-    # Keep the first occurrence in reversed order, i.e. the last one overall.
-    unique = F.filter(reversed_pairs, lambda p, i: F.array_position(keys_rev, p["k"]) == i + 1)
-    return F.when(n > 0, F.map_from_entries(unique)).otherwise(
-        F.create_map().cast("map<string,variant>")
+    pairs = F.arrays_zip(F.slice(names, 1, n).alias("k"), F.slice(values, 1, n).alias("v"))
+    empty = F.create_map().cast("map<string,variant>")
+    return F.aggregate(
+        pairs,
+        empty,
+        lambda acc, p: F.map_concat(F.map_filter(acc, lambda k, _: k != p["k"]), F.create_map(p["k"], p["v"])),
     )
 
 
@@ -55,10 +58,18 @@ def decode_responses(responses: DataFrame, body: str = "body") -> DataFrame:
     checked separately so that malformed text (``bad_json``) and valid JSON
     of the wrong shape (``bad_shape``) stay apart.
     """
+    # The parse sits in a generator so that later expressions read its output
+    # column instead of having the parse folded into them (and into lambdas).
     parsed = responses.select(
         "*",
-        F.from_json(F.col(body), RESPONSE_SCHEMA).alias("__p"),
-        F.try_parse_json(F.col(body)).isNull().alias("__bad_json"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json(F.col(body), RESPONSE_SCHEMA).alias("__p"),
+                    F.try_parse_json(F.col(body)).isNull().alias("__bad_json"),
+                )
+            )
+        ),
     )
     staged = parsed.select(
         "*",
