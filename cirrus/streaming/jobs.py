@@ -43,7 +43,8 @@ def _batch_writer(path: str, transform=None, partition_by: tuple[str, ...] = ())
     return write
 
 
-def _run(query: StreamingQuery) -> None:
+def run_until_idle(query: StreamingQuery) -> None:
+    """Process everything available, then stop the query (re-raising its failure)."""
     try:
         query.processAllAvailable()
     finally:
@@ -100,12 +101,16 @@ def ingest_stream(posts: DataFrame, out_path: str, checkpoint: str, available_no
     return writer.start()
 
 
+def read_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The ingest outcome table written by :func:`ingest_stream` under ``root``."""
+    return _read_log(spark, os.path.join(root, "outcomes"), schemas.INGEST_SCHEMA).drop(BATCH)
+
+
 def stream_logger_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed messages through the ingest; returns the final outcome table."""
     root = scratch_dir(spark, "stream_logger_posts")
-    _run(ingest_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
-    out = _read_log(spark, os.path.join(root, "outcomes"), schemas.INGEST_SCHEMA)
-    return out.drop(BATCH)
+    run_until_idle(ingest_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
+    return read_ingest(spark, root)
 
 
 # ---------------------------------------------------------------- poll decode
@@ -151,15 +156,20 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
-def stream_poll_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the landed poll responses through the decoder; returns records and error rows."""
-    root = scratch_dir(spark, "stream_poll_responses")
-    _run(decode_stream(read_stream(spark, base_dir, "poll_responses"), root, os.path.join(root, "_checkpoint")))
+def read_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Records and error rows written by :func:`decode_stream` under ``root``."""
     records = _read_log(spark, os.path.join(root, "records"), DECODED_SCHEMA)
     errors = _read_log(spark, os.path.join(root, "quarantine"), DECODED_SCHEMA)
     return records.unionByName(errors).drop(BATCH)
 
 
+def stream_poll_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed poll responses through the decoder; returns records and error rows."""
+    root = scratch_dir(spark, "stream_poll_responses")
+    run_until_idle(decode_stream(read_stream(spark, base_dir, "poll_responses"), root, os.path.join(root, "_checkpoint")))
+    return read_decoded(spark, root)
+
+
 # ---------------------------------------------------------------- live aggregates
 
 
@@ -189,13 +199,17 @@ def hourly_means_stream(posts: DataFrame, out_path: str, checkpoint: str) -> Str
     )
 
 
+def read_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Current hourly means from the update log under ``root``."""
+    return _latest_per_key(_read_log(spark, os.path.join(root, "log")), ["station_id", "window_start"])
+
+
 def stream_hourly_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly means per station from the message stream (final state)."""
     root = scratch_dir(spark, "stream_hourly_means")
-    _run(hourly_means_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
+    run_until_idle(hourly_means_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
                              os.path.join(root, "_checkpoint")))
-    log = _read_log(spark, os.path.join(root, "log"))
-    return _latest_per_key(log, ["station_id", "window_start"])
+    return read_hourly_means(spark, root)
 
 
 def reject_counts_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -222,14 +236,18 @@ def reject_counts_stream(posts: DataFrame, out_path: str, checkpoint: str) -> St
     )
 
 
+def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current reject counts from the update log under ``root``."""
+    latest = _latest_per_key(_read_log(spark, os.path.join(root, "log")), ["hour", "error_code"])
+    return latest.filter(F.col("n_rejected") > 0).select("hour", "error_code", "n_rejected", "n_total")
+
+
 def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per error code and hour from the message stream (final state)."""
     root = scratch_dir(spark, "stream_reject_counts")
-    _run(reject_counts_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
+    run_until_idle(reject_counts_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
                               os.path.join(root, "_checkpoint")))
-    log = _read_log(spark, os.path.join(root, "log"))
-    latest = _latest_per_key(log, ["hour", "error_code"])
-    return latest.filter(F.col("n_rejected") > 0).select("hour", "error_code", "n_rejected", "n_total")
+    return read_reject_counts(spark, root)
 
 
 def latest_observation_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -255,12 +273,17 @@ def latest_observation_stream(posts: DataFrame, out_path: str, checkpoint: str)
     )
 
 
+def read_latest_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Current row per station from the update log under ``root``."""
+    return _latest_per_key(_read_log(spark, os.path.join(root, "log")), ["station_id"])
+
+
 def stream_latest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest accepted observation per station from the message stream (final state)."""
     root = scratch_dir(spark, "stream_latest_observation")
-    _run(latest_observation_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
+    run_until_idle(latest_observation_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
                                    os.path.join(root, "_checkpoint")))
-    return _latest_per_key(_read_log(spark, os.path.join(root, "log")), ["station_id"])
+    return read_latest_observation(spark, root)
 
 
 # ---------------------------------------------------------------- resends
@@ -287,10 +310,11 @@ def _decide_copies(key, batches, state):
             known[pid] = us
             changed_ids.add(pid)
     order = sorted(known.items(), key=lambda kv: (kv[1], kv[0]))
-    station = key[0]
+    station = None if pd.isna(key[0]) else int(key[0])
     rows = []
     previous = None
     for pid, us in order:
+        # Messages without a known sender are never treated as resends.
         resend = station is not None and previous is not None and us - previous <= 60_000_000
         previous = us
         rows.append((pid, station, us, body, not resend))
@@ -326,17 +350,22 @@ def dedup_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQ
     )
 
 
-def stream_dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The message stream landed exactly once, without replays and resends (final table)."""
-    root = scratch_dir(spark, "stream_dedup_posts")
-    _run(dedup_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                      os.path.join(root, "_checkpoint")))
+def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The landing table: latest decision per payload_id, kept rows only."""
     latest = _latest_per_key(_read_log(spark, os.path.join(root, "log")), ["payload_id"])
     return latest.filter(F.col("keep")).select(
         "payload_id", "station_id", F.timestamp_micros(F.col("received_us")).alias("received_at"), "body"
     )
 
 
+def stream_dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message stream landed exactly once, without replays and resends (final table)."""
+    root = scratch_dir(spark, "stream_dedup_posts")
+    run_until_idle(dedup_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
+                      os.path.join(root, "_checkpoint")))
+    return read_deduplicated(spark, root)
+
+
 # ---------------------------------------------------------------- gap alerts
 
 
@@ -366,7 +395,7 @@ def _merge_intervals(key, batches, state, max_gap_us: int = 300_000_000):
         else:
             merged.append([s, e])
     state.update(([m[0] for m in merged], [m[1] for m in merged]))
-    station = key[0]
+    station = None if pd.isna(key[0]) else int(key[0])
     rows = [(station, merged[i][1], merged[i + 1][0]) for i in range(len(merged) - 1)]
     # A station with no gap left emits one empty marker so older alerts retract.
     rows = rows or [(station, None, None)]
@@ -392,11 +421,8 @@ def gap_alert_stream(posts: DataFrame, out_path: str, checkpoint: str) -> Stream
     )
 
 
-def stream_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current gap alerts per station after consuming the whole message stream."""
-    root = scratch_dir(spark, "stream_gap_alerts")
-    _run(gap_alert_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                          os.path.join(root, "_checkpoint")))
+def read_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Current alerts: each station's alert list from its latest update."""
     log = _read_log(spark, os.path.join(root, "log"))
     w = Window.partitionBy("station_id")
     latest = log.withColumn("__last", F.max(BATCH).over(w)).filter(F.col(BATCH) == F.col("__last"))
@@ -406,3 +432,36 @@ def stream_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.timestamp_micros(F.col("gap_end_us")).alias("gap_end"),
         ((F.col("gap_end_us") - F.col("gap_start_us")) / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
     )
+
+
+def stream_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current gap alerts per station after consuming the whole message stream."""
+    root = scratch_dir(spark, "stream_gap_alerts")
+    run_until_idle(gap_alert_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
+                          os.path.join(root, "_checkpoint")))
+    return read_gap_alerts(spark, root)
+
+
+def hourly_means_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """:func:`hourly_means_stream` writing its update log under ``root``."""
+    return hourly_means_stream(posts, os.path.join(root, "log"), checkpoint)
+
+
+def reject_counts_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """:func:`reject_counts_stream` writing its update log under ``root``."""
+    return reject_counts_stream(posts, os.path.join(root, "log"), checkpoint)
+
+
+def latest_observation_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """:func:`latest_observation_stream` writing its update log under ``root``."""
+    return latest_observation_stream(posts, os.path.join(root, "log"), checkpoint)
+
+
+def dedup_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """:func:`dedup_stream` writing its decision log under ``root``."""
+    return dedup_stream(posts, os.path.join(root, "log"), checkpoint)
+
+
+def gap_alert_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """:func:`gap_alert_stream` writing its alert log under ``root``."""
+    return gap_alert_stream(posts, os.path.join(root, "log"), checkpoint)
