@@ -6,19 +6,22 @@ from pyspark.sql import Column, functions as F
 
 # Characters Python's str.strip() and float() treat as white space: ASCII
 # tab..carriage return, the four information separators 0x1c-0x1f, space,
-# NEL, no-break space and the Unicode space separators and line/paragraph
-# separators.
+# NEL, no-break space, the Unicode space separators and the line and
+# paragraph separators.
 PY_WHITESPACE = (
-    "\\t\\n\\x0b\\x0c\\r\\x1c\\x1d\\x1e\\x1f \\x85\\xa0\\u1680"
-    "\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_OUTER_WS = f"^[{PY_WHITESPACE}]+|[{PY_WHITESPACE}]+$"
-
 
 def py_strip(col: Column) -> Column:
-    """Remove white space from both ends, as Python's ``str.strip()`` does."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    """Remove white space from both ends, as Python's ``str.strip()`` does.
+
+    ``btrim`` with a character set is a linear scan from each end, with no
+    regular expression.
+    """
+    return F.btrim(col, F.lit(PY_WHITESPACE))
 
 
 def utf8_or_null(body: Column) -> Column:

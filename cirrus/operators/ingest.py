@@ -166,10 +166,9 @@ def ingest_posts(posts: DataFrame, mapping: tuple[tuple[str, str], ...] = schema
     )
     fast = F.col("fast")
     error = F.when(fast, F.lit(None).cast("string")).otherwise(first_error(F.col("message"), F.col("tokens")))
-    wide = tokenized.select(
-        "payload_id",
-        "station_id",
-        "received_at",
+    # The parse results come out of a generator, so filters on the outcome
+    # (accepted or rejected) stay above it instead of re-running the parse.
+    parsed = F.struct(
         error.alias("error_code"),
         *[
             F.when(fast, _fast_value(F.col("fast_keys"), F.col("fast_values"), key))
@@ -178,6 +177,7 @@ def ingest_posts(posts: DataFrame, mapping: tuple[tuple[str, str], ...] = schema
             for key, name in mapping
         ],
     )
+    wide = tokenized.select("payload_id", "station_id", "received_at", F.inline(F.array(parsed)))
     accepted = F.col("error_code").isNull()
     vp = dewpoint(F.col("vp")) if "vp" in measures else F.lit(None).cast("double")
     return wide.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cirrus import schemas
 from cirrus.functions.meteo import dewpoint, is_finite
 from cirrus.functions.timecols import utc_day
-from cirrus.operators import climate, quality, sequences, spatial
+from cirrus.operators import climate, models, quality, sequences, spatial
 from cirrus.operators.dedup import distinct_by
 from cirrus.sources.tables import read_table
 
@@ -193,3 +193,41 @@ def sampled_daily_means(spark: SparkSession, base_dir: str, fraction: float = 0.
         F.avg("temperature").alias("temperature_mean_est"),
         (F.stddev_samp("temperature") / F.sqrt(F.count("*"))).alias("standard_error"),
     )
+
+
+NOWCAST_CUTOFF = "2026-04-20 00:00:00"
+
+
+def temperature_nowcast(spark: SparkSession, base_dir: str, cutoff: str = NOWCAST_CUTOFF) -> DataFrame:
+    """Next-hour mean temperature per station, learned on hours before ``cutoff``.
+
+    The model predicts the change from the previous hour from the recent
+    trend, yesterday's change into the same hour and the hour of day; it is
+    trained only on hours before the cut-off and saved under the checkpoint
+    folder.
+    """
+    features = models.nowcast_features(climate.hourly_means(landed(spark, base_dir)))
+    model = models.fit_nowcast(features, cutoff)
+    models.save_model(spark, model, "temperature_nowcast")
+    return models.apply_nowcast(model, features, cutoff)
+
+
+def station_climate_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Stations grouped by their mean daily temperature and humidity cycles (k-means)."""
+    profiles = models.climate_profiles(landed(spark, base_dir))
+    known = read_table(spark, base_dir, "stations").select("station_id", "station_code", "latitude", "longitude")
+    profiles = profiles.join(known.select("station_id"), "station_id")
+    labels, model = models.cluster_stations(profiles, k=k)
+    models.save_model(spark, model, "station_climate_clusters")
+    return labels.join(known, "station_id")
+
+
+def sensor_anomaly_model(spark: SparkSession, base_dir: str, threshold: float = 6.0) -> DataFrame:
+    """Robust multivariate anomaly score of every landed reading against its station's history.
+
+    The per-station model is the median and scaled MAD of each measure; a
+    reading's score is the root-mean-square of its robust z-scores.
+    """
+    obs = landed(spark, base_dir)
+    baselines = models.robust_baselines(obs)
+    return models.anomaly_scores(obs, baselines, threshold=threshold)

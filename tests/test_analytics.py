@@ -232,3 +232,25 @@ def test_record_observation_asof(spark, sf_small):
             continue
         best = min(abs((t - r.record_time_utc).total_seconds()) for t, _ in cands)
         assert abs(r.offset_seconds) == pytest.approx(best)
+
+
+def test_nowcast_beats_persistence(spark, sf_small):
+    from cirrus.operators import climate, models
+
+    pred = O.temperature_nowcast(spark, sf_small)
+    hourly = climate.hourly_means(O.landed(spark, sf_small))
+    feats = models.nowcast_features(hourly).select("station_id", "window_start", "y", "lag1")
+    rows = pred.join(feats, ["station_id", "window_start"]).collect()
+    assert rows and len(rows) == pred.count()
+    assert all(r.window_start >= __import__("datetime").datetime(2026, 4, 20) for r in rows)
+    model_rmse = math.sqrt(sum((r.predicted - r.y) ** 2 for r in rows) / len(rows))
+    naive_rmse = math.sqrt(sum((r.lag1 - r.y) ** 2 for r in rows) / len(rows))
+    assert model_rmse <= 0.95 * naive_rmse
+
+
+def test_clusters_and_anomalies(spark, sf_small):
+    labels = O.station_climate_clusters(spark, sf_small).collect()
+    assert labels and {r.cluster for r in labels} <= set(range(4))
+    scores = O.sensor_anomaly_model(spark, sf_small)
+    assert scores.count() > 0
+    assert scores.filter("score < 0").count() == 0
