@@ -289,61 +289,57 @@ def stream_latest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- resends
 
 
-_COPY_STATE = "body binary, ids array<bigint>, micros array<bigint>"
-_DECISION = "payload_id long, station_id long, received_us long, body binary, keep boolean"
+def _decisions(groups: DataFrame, window_us: int = 60_000_000) -> DataFrame:
+    """Keep/resend decision for every copy of the updated (station, body) groups.
 
-
-def _decide_copies(key, batches, state):
-    """Resend decisions for all copies of one (station, body); state holds every copy."""
-    frames = list(batches)
-    new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["payload_id", "received_us", "body"])
-    if state.exists:
-        body, ids, micros = state.get
-        known = dict(zip(ids, micros))
-    else:
-        body, known = None, {}
-    if body is None and len(new):
-        body = new["body"].iloc[0]
-    changed_ids = set()
-    for pid, us in zip(new["payload_id"].tolist(), new["received_us"].tolist()):
-        if pid not in known:
-            known[pid] = us
-            changed_ids.add(pid)
-    order = sorted(known.items(), key=lambda kv: (kv[1], kv[0]))
-    station = None if pd.isna(key[0]) else int(key[0])
-    rows = []
-    previous = None
-    for pid, us in order:
-        # Messages without a known sender are never treated as resends.
-        resend = station is not None and previous is not None and us - previous <= 60_000_000
-        previous = us
-        rows.append((pid, station, us, body, not resend))
-    state.update((body, [p for p, _ in order], [u for _, u in order]))
-    # Emit every copy: a late copy can change the decision for rows already out.
-    yield pd.DataFrame(rows, columns=["payload_id", "station_id", "received_us", "body", "keep"])
+    Copies are ordered by (arrival, payload_id); a copy arriving at most
+    ``window_us`` after the previous copy of its group is a resend. Messages
+    without a sender are always kept.
+    """
+    ordered = groups.select("station_id", "body", F.array_sort("copies").alias("copies"))
+    flagged = ordered.select(
+        "station_id",
+        "body",
+        F.transform(
+            "copies",
+            lambda c, i: F.struct(
+                c["payload_id"].alias("payload_id"),
+                c["received_us"].alias("received_us"),
+                (
+                    F.col("station_id").isNull()
+                    | (i == 0)
+                    | (c["received_us"] - F.get(F.col("copies"), i - 1)["received_us"] > F.lit(window_us))
+                ).alias("keep"),
+            ),
+        ).alias("d"),
+    )
+    return flagged.select("station_id", "body", F.inline("d")).select(
+        "payload_id", "station_id", "received_us", "body", "keep"
+    )
 
 
 def dedup_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Drop replayed rows and resent messages from the message stream.
 
-    Copies of one message share station and body; a state per (station,
-    body digest) holds their ids and arrival times, so the decision is exact
-    whatever the arrival order. Decisions go to an update log; the landing
-    table is the latest decision per payload_id with ``keep`` true.
+    Copies of one message share station and body. A streaming aggregation
+    keeps, per (station, body digest), the set of (arrival, payload_id) of
+    its copies in the state store, so decisions are exact whatever the
+    arrival order; each micro-batch re-decides only the groups it touched.
+    Decisions go to an update log; the landing table is the latest decision
+    per payload_id with ``keep`` true.
     """
     keyed = posts.select(
-        "payload_id",
         "station_id",
-        F.unix_micros(F.col("received_at")).alias("received_us"),
-        "body",
         F.sha2(F.col("body"), 256).alias("digest"),
+        F.struct(F.unix_micros(F.col("received_at")).alias("received_us"), "payload_id").alias("copy"),
+        "body",
     )
-    decided = keyed.groupBy("station_id", "digest").applyInPandasWithState(
-        _decide_copies, _DECISION, _COPY_STATE, "update", GroupStateTimeout.NoTimeout
+    groups = keyed.groupBy("station_id", "digest").agg(
+        F.collect_set("copy").alias("copies"), F.first("body").alias("body")
     )
     return (
-        decided.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_path))
+        groups.writeStream.outputMode("update")
+        .foreachBatch(_batch_writer(out_path, _decisions))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
