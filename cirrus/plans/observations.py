@@ -208,7 +208,8 @@ def temperature_nowcast(spark: SparkSession, base_dir: str, cutoff: str = NOWCAS
     """
     features = models.nowcast_features(climate.hourly_means(landed(spark, base_dir)))
     model = models.fit_nowcast(features, cutoff)
-    models.save_model(spark, model, "temperature_nowcast")
+    if model is not None:
+        models.save_model(spark, model, "temperature_nowcast")
     return models.apply_nowcast(model, features, cutoff)
 
 
