@@ -6,7 +6,7 @@ whole row) and returns a DataFrame without collecting anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cirrus import schemas
 from cirrus.functions.meteo import dewpoint, is_finite
@@ -16,9 +16,24 @@ from cirrus.operators.dedup import distinct_by
 from cirrus.sources.tables import read_table
 
 
-def landed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The observation table, one row per payload_id."""
-    return distinct_by(read_table(spark, base_dir, "landed_obs"), "payload_id")
+def landed(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """The observation table, one row per payload_id, optionally filtered first.
+
+    Rows sharing a payload_id are identical copies, so a row filter applied
+    before de-duplication gives the same rows as one applied after; placed
+    first, it reaches the Parquet scan and shrinks the de-duplication shuffle.
+    """
+    table = read_table(spark, base_dir, "landed_obs")
+    if where is not None:
+        table = table.filter(where)
+    return distinct_by(table, "payload_id")
+
+
+def _present(*cols: str) -> Column:
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def dewpoint_from_vp(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,17 +78,17 @@ def daily_station_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hottest_readings_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten hottest readings of each UTC day across the network."""
-    return climate.hottest_readings(landed(spark, base_dir), 10)
+    return climate.hottest_readings(landed(spark, base_dir, _present("temperature")), 10)
 
 
 def lightning_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strike totals and nearest strike per station and day with lightning."""
-    return climate.lightning_daily(landed(spark, base_dir))
+    return climate.lightning_daily(landed(spark, base_dir, F.col("strikes") > 0))
 
 
 def wind_rose(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wind direction and speed frequencies per station."""
-    return climate.wind_rose(landed(spark, base_dir))
+    return climate.wind_rose(landed(spark, base_dir, _present("wind_direction") & (F.col("wind_speed") >= 0)))
 
 
 def solar_energy_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,12 +98,12 @@ def solar_energy_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dewpoint_above_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings whose dew point exceeds air temperature, per station and day."""
-    return climate.dewpoint_above_temperature(landed(spark, base_dir))
+    return climate.dewpoint_above_temperature(landed(spark, base_dir, _present("temperature", "dewpoint_temp")))
 
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate temperature percentiles per station and UTC day."""
-    return climate.temperature_quantiles(landed(spark, base_dir))
+    return climate.temperature_quantiles(landed(spark, base_dir, _present("temperature")))
 
 
 def daily_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +127,7 @@ def latest_observation_per_station(spark: SparkSession, base_dir: str) -> DataFr
 
 def battery_low_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of two or more days with minimum battery voltage below 11.8 V."""
-    return quality.battery_low_runs(landed(spark, base_dir))
+    return quality.battery_low_runs(landed(spark, base_dir, F.col("batt_v") > 0))
 
 
 def mast_tilt_shift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +142,7 @@ def pressure_tendency_3h(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sigma_clip_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Robust daily mean temperature per station by iterative 3-sigma clipping."""
-    return quality.sigma_clip_daily(spark, landed(spark, base_dir), 3.0)
+    return quality.sigma_clip_daily(spark, landed(spark, base_dir, _present("temperature")), 3.0)
 
 
 def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,17 +152,17 @@ def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def temperature_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Implausible temperature jumps between consecutive readings."""
-    return sequences.temperature_spikes(landed(spark, base_dir), 5.0, 60)
+    return sequences.temperature_spikes(landed(spark, base_dir, _present("temperature")), 5.0, 60)
 
 
 def stuck_sensor_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stretches of 360 or more readings repeating one exact temperature."""
-    return sequences.stuck_sensor_runs(landed(spark, base_dir), 360)
+    return sequences.stuck_sensor_runs(landed(spark, base_dir, _present("temperature")), 360)
 
 
 def rain_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rain events separated by an hour or more without rain."""
-    return sequences.rain_events(landed(spark, base_dir), 3600)
+    return sequences.rain_events(landed(spark, base_dir, F.col("precipitation") > 0), 3600)
 
 
 def rolling_gust_10min(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +172,7 @@ def rolling_gust_10min(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gap_filled_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Temperature on a 10-second grid with gaps up to a minute interpolated."""
-    return sequences.gap_filled_temperature(landed(spark, base_dir), 10, 60)
+    return sequences.gap_filled_temperature(landed(spark, base_dir, _present("temperature")), 10, 60)
 
 
 def observation_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
