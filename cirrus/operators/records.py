@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cirrus import schemas
+from cirrus.functions.jsontext import variant_json
 from cirrus.functions.meteo import dewpoint
 from cirrus.functions.numbers import parse_float
 
@@ -24,7 +25,7 @@ BAD_JSON = "bad_json"
 BAD_SHAPE = "bad_shape"
 
 
-def zip_names_values(names: Column, values: Column) -> Column:
+def zip_names_values(names: Column, values: Column, value_type: str = "variant") -> Column:
     """Map of names to values by position, up to the shorter list; later names win.
 
     ``arrays_zip`` pairs the two lists once; the fold then adds each pair
@@ -33,7 +34,7 @@ def zip_names_values(names: Column, values: Column) -> Column:
     """
     n = F.least(F.size(names), F.size(values))
     pairs = F.arrays_zip(F.slice(names, 1, n).alias("k"), F.slice(values, 1, n).alias("v"))
-    empty = F.create_map().cast("map<string,variant>")
+    empty = F.create_map().cast(f"map<string,{value_type}>")
     return F.aggregate(
         pairs,
         empty,
@@ -50,9 +51,16 @@ RESPONSE_SCHEMA = (
 )
 
 
-def decode_responses(responses: DataFrame, body: str = "body") -> DataFrame:
+TEXT_SCHEMA = "data array<struct<vals: array<string>>>"
+
+
+def decode_responses(responses: DataFrame, body: str = "body", with_text: bool = False) -> DataFrame:
     """Decode responses into ``status, error_code, timestamp, no, data``.
 
+    With ``with_text`` a ``data_text`` map is added: the same names with each
+    value as JSON number text (integers as written, fractions from their
+    double) or the bare string.
+
     Other input columns pass through unchanged. ``from_json`` parses each
     body once into a typed struct; validity of the JSON text itself is
     checked separately so that malformed text (``bad_json``) and valid JSON
@@ -67,6 +75,11 @@ def decode_responses(responses: DataFrame, body: str = "body") -> DataFrame:
                 F.struct(
                     F.from_json(F.col(body), RESPONSE_SCHEMA).alias("__p"),
                     F.try_parse_json(F.col(body)).isNull().alias("__bad_json"),
+                    (
+                        F.get(F.from_json(F.col(body), TEXT_SCHEMA)["data"], 0)["vals"]
+                        if with_text
+                        else F.lit(None).cast("array<string>")
+                    ).alias("__texts"),
                 )
             )
         ),
@@ -87,6 +100,11 @@ def decode_responses(responses: DataFrame, body: str = "body") -> DataFrame:
     )
     ok = ~F.col("__bad_json") & F.coalesce(good_shape, F.lit(False))
     error = F.when(F.col("__bad_json"), F.lit(BAD_JSON)).when(~ok, F.lit(BAD_SHAPE))
+    extra = (
+        [F.when(ok, zip_names_values(F.col("__names"), F.col("__texts"), "string")).alias("data_text")]
+        if with_text
+        else []
+    )
     return staged.select(
         *[F.col(c) for c in responses.columns],
         F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
@@ -94,6 +112,7 @@ def decode_responses(responses: DataFrame, body: str = "body") -> DataFrame:
         F.when(ok, F.try_variant_get(rec["time"], "$", "string")).alias("timestamp"),
         F.when(ok, F.try_variant_get(rec["no"], "$", "bigint")).alias("no"),
         F.when(ok, zip_names_values(F.col("__names"), rec["vals"])).alias("data"),
+        *extra,
     )
 
 
@@ -113,14 +132,23 @@ def variant_to_double(v: Column) -> Column:
 
 
 def values_long(records: DataFrame) -> DataFrame:
-    """One row per (record, name) with the value as compact JSON text and as a double."""
-    pairs = records.select("response_id", "station_id", F.explode("data").alias("name", "value"))
-    typed = pairs.select("*", F.schema_of_variant(F.col("value")).alias("__kind"))
+    """One row per (record, name) with the value as compact JSON text and as a double.
+
+    ``records`` come from :func:`decode_responses` with ``with_text``.
+    """
+    pairs = records.select(
+        "response_id", "station_id", "data_text", F.explode("data").alias("name", "value")
+    )
+    typed = pairs.select(
+        "*",
+        F.schema_of_variant(F.col("value")).alias("__kind"),
+        F.try_element_at(F.col("data_text"), F.col("name")).alias("__text"),
+    )
     return typed.select(
         "response_id",
         "station_id",
         "name",
-        F.to_json(F.col("value")).alias("value_json"),
+        variant_json(F.col("value"), F.col("__kind"), F.col("__text")).alias("value_json"),
         _variant_double(F.col("value"), F.col("__kind")).alias("value_double"),
     )
 

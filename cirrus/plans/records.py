@@ -25,7 +25,9 @@ def ok_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def poll_values_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per field of each decoded record, value as JSON text and as a double."""
-    return rec.values_long(ok_records(spark, base_dir))
+    responses = distinct_by(read_table(spark, base_dir, "poll_responses"), "response_id")
+    decoded = rec.decode_responses(responses.select("response_id", "station_id", "body"), with_text=True)
+    return rec.values_long(decoded.filter(F.col("status") == "ok"))
 
 
 def latest_record_per_station(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_poll_values_long(spark, sf_small):
     for r in got:
         sid, v, d = want[(r.response_id, r.name)]
         assert r.station_id == sid
-        assert json.loads(r.value_json) == v
+        assert r.value_json == json.dumps(v)
         assert pyref.same_double(r.value_double, d)
 
 
