@@ -122,16 +122,20 @@ _PLAIN_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 def _fast_checks(message: Column, mapping: tuple[tuple[str, str], ...]) -> Column:
     keys = "|".join(re.escape(k) for k, _ in mapping)
-    not_plain = rf"(?:^|,)(?:{keys})=(?!{_PLAIN_NUMBER}(?:,|$))"
-    return message.rlike(_WELL_FORMED) & ~message.rlike(not_plain)
+    # A leading comma lets every pattern start with a literal instead of "(?:^|,)".
+    not_plain = rf",(?:{keys})=(?!{_PLAIN_NUMBER}(?:,|$))"
+    return message.rlike(_WELL_FORMED) & ~F.concat(F.lit(","), message).rlike(not_plain)
 
 
 def _fast_pairs(message: Column, mapping: tuple[tuple[str, str], ...]) -> tuple[Column, Column]:
-    """Mapped keys and their values, last occurrence first, from one regex scan each."""
-    keys = "|".join(re.escape(k) for k, _ in mapping)
-    pattern = rf"(?:^|,)({keys})=([^,]*)"
-    found_keys = F.reverse(F.regexp_extract_all(message, F.lit(pattern), 1))
-    found_values = F.reverse(F.regexp_extract_all(message, F.lit(pattern), 2))
+    """Keys and values of a well-formed message, last occurrence first.
+
+    Every token of such a message holds exactly one "=", so one pattern
+    without alternation finds all keys and another all values, aligned.
+    """
+    framed = F.concat(F.lit(","), message)
+    found_keys = F.reverse(F.regexp_extract_all(framed, F.lit(r",([^,=]*+)="), 1))
+    found_values = F.reverse(F.regexp_extract_all(framed, F.lit(r",[^,=]*+=([^,]*+)"), 1))
     return found_keys, found_values
 
 
@@ -177,7 +181,10 @@ def ingest_posts(posts: DataFrame, mapping: tuple[tuple[str, str], ...] = schema
             for key, name in mapping
         ],
     )
-    wide = tokenized.select("payload_id", "station_id", "received_at", F.inline(F.array(parsed)))
+    # The struct is built in a projection (compiled code); the generator only
+    # unpacks the finished column.
+    fenced = tokenized.select("payload_id", "station_id", "received_at", parsed.alias("parsed"))
+    wide = fenced.select("payload_id", "station_id", "received_at", F.inline(F.array(F.col("parsed"))))
     accepted = F.col("error_code").isNull()
     vp = dewpoint(F.col("vp")) if "vp" in measures else F.lit(None).cast("double")
     return wide.select(
