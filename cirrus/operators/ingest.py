@@ -213,9 +213,19 @@ def rejected_rows(ingested: DataFrame) -> DataFrame:
 
 def error_codes(posts: DataFrame, body: str = "body", out: str = "error_code",
                 mapping: tuple[tuple[str, str], ...] = schemas.FIELD_MAP) -> DataFrame:
-    """Add ``out``: the validation outcome of each message (NULL when accepted)."""
-    message = py_strip(utf8_or_null(F.col(body)))
-    return posts.withColumn(out, first_error(message, token_array(message, mapping)))
+    """Add ``out``: the validation outcome of each message (NULL when accepted).
+
+    Messages that pass the fast check are accepted without building their
+    token array; only the others are examined token by token.
+    """
+    cols = posts.columns
+    decoded = posts.withColumn("__message", py_strip(utf8_or_null(F.col(body))))
+    message = F.col("__message")
+    staged = decoded.withColumn("__fast", F.coalesce(_fast_checks(message, mapping), F.lit(False)))
+    code = F.when(F.col("__fast"), F.lit(None).cast("string")).otherwise(
+        first_error(message, token_array(message, mapping))
+    )
+    return staged.select(*[F.col(c) for c in cols], code.alias(out))
 
 
 def post_tokens(posts: DataFrame, keep: tuple[str, ...] = (),
