@@ -216,12 +216,12 @@ NOWCAST_CUTOFF = "2026-04-20 00:00:00"
 def temperature_nowcast(spark: SparkSession, base_dir: str, cutoff: str = NOWCAST_CUTOFF) -> DataFrame:
     """Next-hour mean temperature per station, learned on hours before ``cutoff``.
 
-    The model predicts the change from the previous hour from the recent
-    trend, yesterday's change into the same hour and the hour of day; it is
-    trained only on hours before the cut-off and saved under the checkpoint
-    folder.
+    A linear model blends the previous hour, the recent trend, the same hour
+    yesterday, yesterday's change into this hour and the station's
+    hour-of-day climate (from training hours only); it is trained only on
+    hours before the cut-off and saved under the checkpoint folder.
     """
-    features = models.nowcast_features(climate.hourly_means(landed(spark, base_dir)))
+    features = models.nowcast_features(climate.hourly_means(landed(spark, base_dir)), cutoff)
     model = models.fit_nowcast(features, cutoff)
     if model is not None:
         models.save_model(spark, model, "temperature_nowcast")

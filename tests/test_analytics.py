@@ -239,7 +239,7 @@ def test_nowcast_beats_persistence(spark, sf_small):
 
     pred = O.temperature_nowcast(spark, sf_small)
     hourly = climate.hourly_means(O.landed(spark, sf_small))
-    feats = models.nowcast_features(hourly).select("station_id", "window_start", "y", "lag1")
+    feats = models.nowcast_features(hourly, O.NOWCAST_CUTOFF).select("station_id", "window_start", "y", "lag1")
     rows = pred.join(feats, ["station_id", "window_start"]).collect()
     assert rows and len(rows) == pred.count()
     assert all(r.window_start >= __import__("datetime").datetime(2026, 4, 20) for r in rows)
