@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns what DuckDB computes from it."""
+"""Each query with a DuckDB statement of its result returns what DuckDB computes."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def duck(base_dir: str, sql: str):
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[os.path.basename(p)[:-4] for p in SQL_FILES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, sql_file, scale):
+def test_matches_sql_statement(spark, data_root, sql_file, scale):
     name = os.path.basename(sql_file)[:-4]
     base = os.path.join(data_root, scale)
     with open(sql_file) as fh:
