@@ -74,13 +74,15 @@ def merge_observations(spark: SparkSession, source: DataFrame, path: str) -> Non
 
 
 def replace_observation_days(spark: SparkSession, fresh: DataFrame, path: str, first: str, last: str) -> None:
-    """Rewrite the date partitions ``first``..``last`` that receive fresh rows.
+    """Replace the date partitions ``first``..``last`` with the ``fresh`` rows of those days.
 
-    Dynamic partition overwrite replaces only the partitions present in the
-    written data and leaves every other day untouched; a rerun writes the
-    same partitions again, so the job is idempotent. A day of the range with
-    no fresh rows at all is left as it was.
+    Dynamic partition overwrite rewrites every day that has fresh rows and
+    leaves other days untouched; a day of the range without fresh rows is
+    overwritten with no rows. Reruns write the same partitions again, so the
+    job is idempotent.
     """
+    import datetime as dt
+
     rows = (
         fresh.select(*schemas.OBSERVATION_COLUMNS)
         .withColumn(DATE_PARTITION, utc_day(F.col("timestamp_utc")))
@@ -92,6 +94,16 @@ def replace_observation_days(spark: SparkSession, fresh: DataFrame, path: str, f
         rows.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # The days present in the range are at most its length, so listing them is cheap.
+    written = {r[0] for r in rows.select(DATE_PARTITION).distinct().collect()}
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    empty = spark.createDataFrame([], schemas.OBSERVATION_SCHEMA)
+    day = start
+    while day <= end:
+        part = os.path.join(path, f"{DATE_PARTITION}={day.isoformat()}")
+        if day not in written and _exists(spark, part):
+            empty.write.mode("overwrite").parquet(part)
+        day += dt.timedelta(days=1)
 
 
 def write_records(df: DataFrame, path: str) -> None:

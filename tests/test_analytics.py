@@ -254,3 +254,23 @@ def test_clusters_and_anomalies(spark, sf_small):
     scores = O.sensor_anomaly_model(spark, sf_small)
     assert scores.count() > 0
     assert scores.filter("score < 0").count() == 0
+
+
+def test_replace_days_empties_days_without_fresh_rows(spark, sf_small, workdir):
+    from pyspark.sql import functions as F
+
+    from cirrus.sinks import tables as S
+
+    path = os.path.join(workdir, "obs")
+    landed = spark.read.parquet(os.path.join(sf_small, "landed_obs.parquet")).dropDuplicates(["payload_id"])
+    S.append_observations(landed, path)
+    day = F.to_date("timestamp_utc")
+    # Fresh rows only for the first day of the range; the other two must end up empty.
+    fresh = landed.filter(day == F.lit("2026-03-10").cast("date"))
+    for _ in range(2):
+        S.replace_observation_days(spark, fresh, path, "2026-03-10", "2026-03-12")
+    out = S.read_observations(spark, path)
+    in_range = out.filter(day.between(F.lit("2026-03-10").cast("date"), F.lit("2026-03-12").cast("date")))
+    assert in_range.count() == fresh.count()
+    outside = landed.filter(~day.between(F.lit("2026-03-10").cast("date"), F.lit("2026-03-12").cast("date")))
+    assert out.count() - in_range.count() == outside.count()
