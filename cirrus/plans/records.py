@@ -128,3 +128,35 @@ def record_observation_asof(spark: SparkSession, base_dir: str) -> DataFrame:
         "timestamp_utc",
         seconds_between(F.col("timestamp_utc"), F.col("record_time_utc")).alias("offset_seconds"),
     )
+
+
+def poll_push_agreement(spark: SparkSession, base_dir: str, max_offset_seconds: float = 60.0) -> DataFrame:
+    """Per station, how closely polled records agree with the nearest pushed observation.
+
+    Each polled record (one per station and record number) is matched to the
+    pushed observation nearest in time; matches within ``max_offset_seconds``
+    are compared on air temperature and humidity (finite values only).
+    Columns: ``n_records``, ``n_matched`` (within the offset), the mean and
+    greatest absolute temperature difference and the mean absolute humidity
+    difference.
+    """
+    from cirrus.functions.meteo import finite_or_null
+
+    matches = record_observation_asof(spark, base_dir)
+    typed = records_as_observations(spark, base_dir).select(
+        "station_id", "no", F.col("temperature").alias("rec_t"), F.col("humidity").alias("rec_h")
+    )
+    pushed = distinct_by(read_table(spark, base_dir, "landed_obs"), "payload_id").select(
+        "payload_id", F.col("temperature").alias("obs_t"), F.col("humidity").alias("obs_h")
+    )
+    joined = matches.join(typed, ["station_id", "no"]).join(pushed, "payload_id", "left")
+    close = F.col("payload_id").isNotNull() & (F.abs(F.col("offset_seconds")) <= max_offset_seconds)
+    dt_ = F.when(close, F.abs(finite_or_null(F.col("rec_t")) - finite_or_null(F.col("obs_t"))))
+    dh = F.when(close, F.abs(finite_or_null(F.col("rec_h")) - finite_or_null(F.col("obs_h"))))
+    return joined.groupBy("station_id").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(close).alias("n_matched"),
+        F.avg(dt_).alias("mean_abs_temperature_diff"),
+        F.max(dt_).alias("max_abs_temperature_diff"),
+        F.avg(dh).alias("mean_abs_humidity_diff"),
+    )

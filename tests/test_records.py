@@ -156,3 +156,31 @@ def test_records_as_observations(spark, sf_small):
         assert r.response_id == rid
         for key, col in FIELD_MAP:
             assert pyref.same_double(getattr(r, col), pyref.float_literal(data.get(key)))
+
+
+def test_poll_push_agreement(spark, sf_small):
+    import math
+
+    matches = {(r.station_id, r.no): r for r in R.record_observation_asof(spark, sf_small).collect()}
+    typed = {(r.station_id, r.no): r for r in R.records_as_observations(spark, sf_small).collect()}
+    obs = {r.payload_id: r for r in spark.read.parquet(os.path.join(sf_small, "landed_obs.parquet")).collect()}
+    want = {}
+    for key, m in matches.items():
+        t = typed[key]
+        n, k, diffs = want.get(key[0], (0, 0, []))
+        close = m.payload_id is not None and abs(m.offset_seconds) <= 60
+        if close:
+            o = obs[m.payload_id]
+            if all(v is not None and math.isfinite(v) for v in (t.temperature, o.temperature)):
+                diffs = diffs + [abs(t.temperature - o.temperature)]
+        want[key[0]] = (n + 1, k + close, diffs)
+    got = {r.station_id: r for r in R.poll_push_agreement(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for sid, (n, k, diffs) in want.items():
+        r = got[sid]
+        assert (r.n_records, r.n_matched) == (n, k)
+        if diffs:
+            assert math.isclose(r.max_abs_temperature_diff, max(diffs))
+            assert math.isclose(r.mean_abs_temperature_diff, sum(diffs) / len(diffs))
+        else:
+            assert r.max_abs_temperature_diff is None
