@@ -25,6 +25,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def target_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Column catalogue of an existing Parquet table: ``column_name, data_type, ordinal_position``.
+
+    Read from the table's schema only (no data scanned), in the shape of a
+    database column catalogue, so it can be compared with the expected
+    observation columns before a first write.
+    """
+    fields = spark.read.parquet(path).schema.fields
+    rows = [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, "column_name string, data_type string, ordinal_position int")
+
+
 def check_target_columns(target_columns: list[str], rows: DataFrame) -> None:
     """Fail before writing when the target lacks a column the rows carry."""
     missing = [c for c in rows.columns if c not in target_columns]

@@ -274,3 +274,12 @@ def test_replace_days_empties_days_without_fresh_rows(spark, sf_small, workdir):
     assert in_range.count() == fresh.count()
     outside = landed.filter(~day.between(F.lit("2026-03-10").cast("date"), F.lit("2026-03-12").cast("date")))
     assert out.count() - in_range.count() == outside.count()
+
+
+def test_target_columns(spark, sf_small, workdir):
+    from cirrus.sinks import tables as S
+
+    path = os.path.join(workdir, "obs")
+    S.append_observations(spark.read.parquet(os.path.join(sf_small, "landed_obs.parquet")).limit(5), path)
+    cols = {r.column_name: r.data_type for r in S.target_columns(spark, path).collect()}
+    assert cols["payload_id"] == "bigint" and cols["temperature"] == "double" and "obs_date" in cols

@@ -177,3 +177,13 @@ def test_fetch_with_fake_transport(spark):
     assert got["https://ok.example/a.png"] == (200, b"https://ok.example/a.png", None)
     assert got["https://ok.example/b.png"][0] == 404
     assert got["https://bad.example/c.png"] == (None, None, "host_not_allowed")
+
+
+def test_page_gate(spark):
+    from cirrus.operators.images import IndexPageError, require_pages
+
+    pages = spark.createDataFrame([(1, 200), (2, 404)], "page_id long, status int")
+    with pytest.raises(IndexPageError):
+        require_pages(pages)
+    assert [r.page_id for r in require_pages(pages, "quarantine").collect()] == [1]
+    assert require_pages(pages.filter("status = 200")).count() == 1
