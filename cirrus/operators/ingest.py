@@ -96,30 +96,6 @@ def first_error(message: Column, tokens: Column) -> Column:
     )
 
 
-def last_values(tokens: Column, measures: tuple[str, ...] = schemas.MEASURES) -> Column:
-    """Struct of the normalised text of each measure's last reported value."""
-
-    def last_of(name: str) -> Column:
-        hits = F.filter(tokens, lambda t: t["column"] == F.lit(name))
-        return F.try_element_at(hits, F.lit(-1))["norm"].alias(name)
-
-    return F.struct(*[last_of(name) for name in measures])
-
-
-def widen_struct(tokens: Column, measures: tuple[str, ...] = schemas.MEASURES) -> Column:
-    """Struct of one double per measure: the last reported value of its key."""
-    last = last_values(tokens, measures)
-    return F.struct(*[parse_normalized(last[name]).alias(name) for name in measures])
-
-
-# Fast path. Most messages are well formed with plain decimal values; for
-# them two codegen-compiled regular expressions decide acceptance and
-# one extraction per measure finds the last value, with no per-token lambda.
-# Every other message takes the exact token-by-token path above.
-_WELL_FORMED = r"^[^,=]*+=[^,=]*+(?:,[^,=]*+=[^,=]*+)*+$"
-_PLAIN_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-
-
 def _fast_checks(message: Column, mapping: tuple[tuple[str, str], ...]) -> Column:
     keys = "|".join(re.escape(k) for k, _ in mapping)
     # A leading comma lets every pattern start with a literal instead of "(?:^|,)".
