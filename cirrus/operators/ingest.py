@@ -96,6 +96,14 @@ def first_error(message: Column, tokens: Column) -> Column:
     )
 
 
+# Fast path. Most messages are well formed with plain decimal values; for
+# them two compiled regular expressions decide acceptance and two
+# alternation-free extractions list keys and values, with no per-token
+# lambda. Every other message takes the exact token-by-token path above.
+_WELL_FORMED = r"^[^,=]*+=[^,=]*+(?:,[^,=]*+=[^,=]*+)*+$"
+_PLAIN_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+
+
 def _fast_checks(message: Column, mapping: tuple[tuple[str, str], ...]) -> Column:
     keys = "|".join(re.escape(k) for k, _ in mapping)
     # A leading comma lets every pattern start with a literal instead of "(?:^|,)".
