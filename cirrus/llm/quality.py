@@ -93,7 +93,7 @@ def measure(text: Column) -> Column:
             ),
         ).alias("l"),
         left_of("[^#*$%&|<>]+").alias("n_symbols"),
-        left_of("[^A-ZÀ-ÖØ-Þ]+").alias("n_capitals"),
+        left_of("[^A-Z]+").alias("n_capitals"),
     )
 
 
