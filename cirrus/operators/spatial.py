@@ -7,6 +7,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from cirrus.operators.components import connected_components
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -65,42 +67,15 @@ def neighbour_links(stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
     ).select("a", "b")
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    Min-label propagation: each round, a node takes the smallest label among
-    itself and its neighbours; rounds repeat until no label changes. Each
-    round is a join and an aggregation; lineage is cut with ``checkpoint()``
-    in the shared checkpoint folder.
-    """
-    from cirrus.session import checkpoint_root
-
-    checkpoint_root(spark)
-    labels = nodes.select(F.col("station_id").alias("node"), F.col("station_id").alias("label")).checkpoint()
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        if updated.filter(F.col("changed")).isEmpty():
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
-
-
 def proximity_groups(spark: SparkSession, stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """Groups of stations chained by links of at most ``radius_km``; id = smallest member."""
-    nodes = stations.select("station_id").distinct()
-    labels = connected_components(spark, nodes, neighbour_links(stations, radius_km))
-    w = Window.partitionBy("label")
-    return labels.select(
+    nodes = stations.select(F.col("station_id").alias("node")).distinct()
+    labels = connected_components(neighbour_links(stations, radius_km))
+    label = F.coalesce("label", "node")
+    w = Window.partitionBy(label)
+    return nodes.join(labels, "node", "left").select(
         F.col("node").alias("station_id"),
-        F.col("label").alias("group_id"),
+        label.alias("group_id"),
         F.count("*").over(w).alias("group_size"),
     )
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,3 +57,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later steps neither recompute ``df`` nor depend on
+    the executors that made it, and Spark knows the table's true size when it
+    plans joins. The folder is scratch space and can be emptied between jobs.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
