@@ -1,12 +1,12 @@
-"""Reading corpus tables and keeping intermediate results where every executor can reach them."""
+"""Reading corpus tables, and small helpers for column expressions and joins."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cirrus.session import checkpoint_root
+from cirrus.session import materialize
+
+__all__ = ["broadcast_up_to", "let", "materialize", "read_corpus", "total"]
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -14,19 +14,6 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: later steps neither recompute ``df`` nor depend on
-    the executors that made it, and Spark knows the table's true size when it
-    plans joins. The folder is scratch space and can be emptied between jobs.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else left to a shuffled join.
 
