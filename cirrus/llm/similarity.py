@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cirrus.llm.tables import broadcast_up_to, materialize, read_corpus
 from cirrus.llm.tokens import slices
@@ -261,8 +261,9 @@ def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast:
 
 def _shared_lists(listed: DataFrame) -> DataFrame:
     """Members of all lists with two documents or more: ``key``, ``doc_id`` and the list's first document ``hub``."""
-    ends = listed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    return materialize(listed.join(ends.filter("hub != last").drop("last"), "key").distinct(), "similar-lists")
+    whole = Window.partitionBy("key")
+    ends = listed.withColumn("hub", F.min("doc_id").over(whole)).withColumn("last", F.max("doc_id").over(whole))
+    return materialize(ends.filter("hub != last").drop("last").distinct(), "similar-lists")
 
 
 def keep_one_of_each(docs: DataFrame, like: Likeness = Likeness(), max_broadcast: int = 2_000_000) -> DataFrame:
