@@ -27,7 +27,8 @@ def _decimal_digits() -> tuple[str, str]:
 
 _DIGITS_FROM, _DIGITS_TO = _decimal_digits()
 
-_DIGITS = r"\d(?:_?\d)*"
+# Possessive, so that a literal of any length is matched without recursion.
+_DIGITS = r"\d++(?:_\d++)*+"
 # Python float literal after strip and lower-casing, ASCII digits only.
 FLOAT_LITERAL = (
     rf"^[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"

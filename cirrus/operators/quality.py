@@ -187,8 +187,12 @@ def sigma_clip_daily(spark: SparkSession, obs: DataFrame, k: float = 3.0, checkp
     n_pass = 0
     while True:
         n_pass += 1
-        stats = active.groupBy(*keys).agg(F.avg("x").alias("mu"), F.stddev_pop("x").alias("sd"))
-        marked = active.join(stats, keys).withColumn("out", F.abs(F.col("x") - F.col("mu")) > F.lit(k) * F.col("sd"))
+        # Equal values have no outlier, though rounding may put their mean beside them.
+        stats = active.groupBy(*keys).agg(
+            F.avg("x").alias("mu"), F.stddev_pop("x").alias("sd"), (F.min("x") < F.max("x")).alias("varies")
+        )
+        far = F.abs(F.col("x") - F.col("mu")) > F.lit(k) * F.col("sd")
+        marked = active.join(stats, keys).withColumn("out", F.col("varies") & far).drop("varies")
         removed_groups = marked.groupBy(*keys).agg(F.max(F.col("out").cast("int")).alias("any_out"))
         marked = marked.join(removed_groups, keys)
         if checkpoint:

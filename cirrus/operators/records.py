@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cirrus import schemas
-from cirrus.functions.jsontext import variant_json
+from cirrus.functions.jsontext import is_json, variant_json
 from cirrus.functions.meteo import dewpoint
 from cirrus.functions.numbers import parse_float
 
@@ -74,7 +74,7 @@ def decode_responses(responses: DataFrame, body: str = "body", with_text: bool =
             F.array(
                 F.struct(
                     F.from_json(F.col(body), RESPONSE_SCHEMA).alias("__p"),
-                    F.try_parse_json(F.col(body)).isNull().alias("__bad_json"),
+                    (~is_json(F.col(body))).alias("__bad_json"),
                     (
                         F.get(F.from_json(F.col(body), TEXT_SCHEMA)["data"], 0)["vals"]
                         if with_text

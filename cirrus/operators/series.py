@@ -183,8 +183,9 @@ def nearest_match(
     take: Sequence[str],
 ) -> DataFrame:
     """As-of join: each left row gets the ``take`` columns of the right row of the
-    same key nearest in time (the earlier one on a tie); NULLs when the key has
-    no right rows.
+    same key nearest in time; NULLs when the key has no right rows. Of two equally
+    near times the earlier one wins, and of right rows at the same time the one
+    with the smallest first ``take`` column, which must be a number.
 
     Both sides are stacked, ordered by time within (key, day) and scanned
     with ``last``/``first`` ignoring nulls; the nearest right row across a
@@ -204,32 +205,29 @@ def nearest_match(
     )
     stacked = r.withColumn("__l", F.lit(None).cast(l_.schema["__l"].dataType)).unionByName(l_)
     stacked = stacked.withColumn(_DAY, utc_day(F.col("__t")))
-    order = [F.col("__t"), F.col("__side")]
-    w_prev = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    w_next = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    # Both scans look back, the second one in falling order, so each costs one pass.
+    # Of right rows at the same time, the one with the smallest first ``take`` column comes last.
+    tie = F.col("__r")[take[0]]
+    up = [F.col("__t"), F.col("__side"), tie.desc()]
+    down = [F.col("__t").desc(), F.col("__side").desc(), tie.desc()]
+    w_prev = Window.partitionBy(key, _DAY).orderBy(*up).rowsBetween(Window.unboundedPreceding, 0)
+    w_next = Window.partitionBy(key, _DAY).orderBy(*down).rowsBetween(Window.unboundedPreceding, 0)
     scanned = stacked.select(
         key, _DAY, "__t", "__side", "__l",
         F.last("__r", ignorenulls=True).over(w_prev).alias("__prev"),
-        F.first("__r", ignorenulls=True).over(w_next).alias("__next"),
+        F.last("__r", ignorenulls=True).over(w_next).alias("__next"),
     ).filter(F.col("__side") == 1)
     days = stacked.filter(F.col("__side") == 0).groupBy(key, _DAY).agg(
-        F.min_by("__r", "__t").alias("__first"), F.max_by("__r", "__t").alias("__last")
-    )
-    w_days_before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    w_days_after = Window.partitionBy(key).orderBy(_DAY).rowsBetween(1, Window.unboundedFollowing)
-    carry = days.select(
-        key, _DAY,
-        F.last("__last", ignorenulls=True).over(w_days_before).alias("__cprev"),
-        F.first("__first", ignorenulls=True).over(w_days_after).alias("__cnext"),
+        F.min_by("__r", F.struct("__t", tie)).alias("__first"), F.max_by("__r", F.struct("__t", -tie)).alias("__last")
     )
     # Days with left rows but no right rows still need the neighbouring days.
-    left_days = scanned.select(key, _DAY).distinct()
-    all_days = left_days.unionByName(days.select(key, _DAY)).distinct()
-    day_rows = all_days.join(days, [key, _DAY], "left")
+    day_rows = stacked.select(key, _DAY).distinct().join(days, [key, _DAY], "left")
+    before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key).orderBy(F.desc(_DAY)).rowsBetween(Window.unboundedPreceding, -1)
     carry = day_rows.select(
         key, _DAY,
-        F.last("__last", ignorenulls=True).over(w_days_before).alias("__cprev"),
-        F.first("__first", ignorenulls=True).over(w_days_after).alias("__cnext"),
+        F.last("__last", ignorenulls=True).over(before).alias("__cprev"),
+        F.last("__first", ignorenulls=True).over(after).alias("__cnext"),
     )
     joined = scanned.join(carry, [key, _DAY], "left")
     prev = F.coalesce(F.col("__prev"), F.col("__cprev"))

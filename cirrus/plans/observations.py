@@ -13,6 +13,7 @@ from cirrus.functions.meteo import dewpoint, is_finite
 from cirrus.functions.timecols import utc_day
 from cirrus.operators import climate, models, quality, sequences, spatial
 from cirrus.operators.dedup import distinct_by
+from cirrus.session import materialize
 from cirrus.sources.tables import read_table
 
 
@@ -216,26 +217,26 @@ NOWCAST_CUTOFF = "2026-04-20 00:00:00"
 def temperature_nowcast(spark: SparkSession, base_dir: str, cutoff: str = NOWCAST_CUTOFF) -> DataFrame:
     """Next-hour mean temperature per station, learned on hours before ``cutoff``.
 
-    A linear model blends the previous hour, the recent trend, the same hour
-    yesterday, yesterday's change into this hour and the station's
-    hour-of-day climate (from training hours only); it is trained only on
-    hours before the cut-off and saved under the checkpoint folder.
+    A linear model of the change into the hour, from earlier changes of the same
+    station. The fitted model is saved, loaded again and then applied, so what
+    is stored is what was used.
     """
-    features = models.nowcast_features(climate.hourly_means(landed(spark, base_dir)), cutoff)
-    model = models.fit_nowcast(features, cutoff)
-    if model is not None:
-        models.save_model(spark, model, "temperature_nowcast")
-    return models.apply_nowcast(model, features, cutoff)
+    readings = distinct_by(read_table(spark, base_dir, "station_history"), "reading_id")
+    features = materialize(models.nowcast_features(models.hourly_temperature(readings)), "nowcast-features")
+    path = models.save_model(spark, models.fit_nowcast(features, cutoff), "temperature_nowcast")
+    return models.apply_nowcast(models.load_model(path), features, cutoff)
 
 
 def station_climate_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    """Stations grouped by their mean daily temperature and humidity cycles (k-means)."""
-    profiles = models.climate_profiles(landed(spark, base_dir))
-    known = read_table(spark, base_dir, "stations").select("station_id", "station_code", "latitude", "longitude")
-    profiles = profiles.join(known.select("station_id"), "station_id")
+    """Stations grouped by their mean daily temperature and humidity cycles (k-means).
+
+    Cycles follow the stations' local time. Stations without a full profile have no cluster.
+    """
+    known = read_table(spark, base_dir, "stations").select("station_id", "station_code", "latitude", "longitude", "tz_name")
+    profiles = materialize(models.climate_profiles(landed(spark, base_dir), known), "climate-profiles")
     labels, model = models.cluster_stations(profiles, k=k)
     models.save_model(spark, model, "station_climate_clusters")
-    return labels.join(known, "station_id")
+    return known.drop("tz_name").join(labels, "station_id", "left").select("station_id", "cluster", "station_code", "latitude", "longitude")
 
 
 def sensor_anomaly_model(spark: SparkSession, base_dir: str, threshold: float = 6.0) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cirrus.operators import sinks
-from cirrus.operators.ingest import accepted_rows
+from cirrus.operators.dedup import distinct_by
+from cirrus.operators.ingest import accepted_rows, ingest_posts
 from cirrus.plans.posts import ingest_logger_posts
 from cirrus.sources.tables import read_table
 
@@ -36,7 +39,15 @@ def observation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def reprocess_day_partitions(
     spark: SparkSession, base_dir: str, first: str = REPROCESS_FIRST, last: str = REPROCESS_LAST
 ) -> DataFrame:
-    """The observation table with the days ``first``..``last`` re-ingested from the landed messages."""
+    """The observation table with the days ``first``..``last`` re-ingested from the landed messages.
+
+    Only messages that arrived on these days (UTC) are read and parsed.
+    """
     table = read_table(spark, base_dir, "landed_obs")
-    fresh = accepted_rows(ingest_logger_posts(spark, base_dir))
+    start, end = (dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (first, last))
+    arrived = F.col("received_at")
+    posts = read_table(spark, base_dir, "logger_posts").filter(
+        (arrived >= F.lit(start)) & (arrived < F.lit(end + dt.timedelta(days=1)))
+    )
+    fresh = accepted_rows(ingest_posts(distinct_by(posts, "payload_id")))
     return sinks.replace_days(table, fresh, first, last)

@@ -137,6 +137,17 @@ IMAGE_REPLIES = T.StructType(
     ]
 )
 
+STATION_HISTORY = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("observed_at", T.TimestampType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("humidity", T.DoubleType()),
+        T.StructField("atmospheric_pressure", T.DoubleType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "logger_posts": LOGGER_POSTS,
     "poll_responses": POLL_RESPONSES,
@@ -145,6 +156,7 @@ TABLES: dict[str, T.StructType] = {
     "sink_columns": SINK_COLUMNS,
     "index_pages": INDEX_PAGES,
     "image_replies": IMAGE_REPLIES,
+    "station_history": STATION_HISTORY,
 }
 
 # Image selection rules of the harvest: page kind, rank in fetch order, the

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -234,26 +235,49 @@ def test_record_observation_asof(spark, sf_small):
         assert abs(r.offset_seconds) == pytest.approx(best)
 
 
-def test_nowcast_beats_persistence(spark, sf_small):
-    from cirrus.operators import climate, models
-
-    pred = O.temperature_nowcast(spark, sf_small)
-    hourly = climate.hourly_means(O.landed(spark, sf_small))
-    feats = models.nowcast_features(hourly, O.NOWCAST_CUTOFF).select("station_id", "window_start", "y", "lag1")
-    rows = pred.join(feats, ["station_id", "window_start"]).collect()
-    assert rows and len(rows) == pred.count()
-    assert all(r.window_start >= __import__("datetime").datetime(2026, 4, 20) for r in rows)
-    model_rmse = math.sqrt(sum((r.predicted - r.y) ** 2 for r in rows) / len(rows))
-    naive_rmse = math.sqrt(sum((r.lag1 - r.y) ** 2 for r in rows) / len(rows))
-    assert model_rmse <= 0.95 * naive_rmse
-
-
-def test_clusters_and_anomalies(spark, sf_small):
-    labels = O.station_climate_clusters(spark, sf_small).collect()
-    assert labels and {r.cluster for r in labels} <= set(range(4))
-    scores = O.sensor_anomaly_model(spark, sf_small)
-    assert scores.count() > 0
-    assert scores.filter("score < 0").count() == 0
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_nowcast_beats_persistence(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    readings = {r.reading_id: r for r in spark.read.parquet(os.path.join(base, "station_history.parquet")).collect()}
+    hours = {}
+    for r in readings.values():
+        if r.temperature is not None and -50 <= r.temperature <= 60:
+            hours.setdefault((r.station_id, r.observed_at.replace(minute=0, second=0, microsecond=0)), []).append(r.temperature)
+    means = {k: sum(v) / len(v) for k, v in hours.items()}
+    hour = datetime.timedelta(hours=1)
+    cut = datetime.datetime(2026, 4, 20)
+    want = {(s, t): (y, means[s, t - hour]) for (s, t), y in means.items() if t >= cut and (s, t - hour) in means}
+    got = {(r.station_id, r.window_start): r.predicted for r in O.temperature_nowcast(spark, base).collect()}
+    assert got.keys() == want.keys() and got
+
+    def error(of):
+        return math.sqrt(sum((of(k) - want[k][0]) ** 2 for k in want) / len(want))
+
+    assert error(got.get) <= 0.95 * error(lambda k: want[k][1])
+
+
+def test_clusters_cover_all_stations(spark, sf_small):
+    rows = O.station_climate_clusters(spark, sf_small).collect()
+    assert len(rows) == spark.read.parquet(os.path.join(sf_small, "stations.parquet")).count()
+    assert {r.cluster for r in rows} - {None} == set(range(4))
+
+
+def test_anomaly_scores_equal_plain_python(spark):
+    from cirrus.operators import models
+
+    inf, nan = float("inf"), float("nan")
+    temperatures = [10.0, 11.0, 12.0, 13.0, 14.0, 60.0, None, nan, inf]
+    rows = [(i, 1, datetime.datetime(2026, 3, 2), t, 12.5 + 0.01 * (i == 0)) for i, t in enumerate(temperatures)]
+    rows += [(100, 2, datetime.datetime(2026, 3, 2), None, None)]
+    obs = spark.createDataFrame(rows, "payload_id long, station_id long, timestamp_utc timestamp, temperature double, batt_v double")
+    measures = {"temperature": 0.5, "batt_v": 0.1}
+    got = {r.payload_id: r for r in models.anomaly_scores(obs, models.robust_baselines(obs, measures), measures).collect()}
+    assert len(got) == len(rows)
+    # Median 12 of the six finite temperatures (lower middle), deviations 0 1 1 2 2 48: spread 1.4826.
+    assert got[5].score == pytest.approx(math.sqrt((48 / 1.4826) ** 2 / 2)) and got[5].worst_measure == "temperature"
+    assert got[0].score == pytest.approx(math.sqrt(((2 / 1.4826) ** 2 + 0.1**2) / 2)) and not got[0].is_anomaly
+    assert got[8].is_anomaly and got[6].score == got[7].score == 0 and got[6].n_measures == 1
+    assert (got[100].score, got[100].n_measures, got[100].worst_measure) == (0, 0, None)
 
 
 def test_replace_days_empties_days_without_fresh_rows(spark, sf_small, workdir):
