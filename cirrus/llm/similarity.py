@@ -142,9 +142,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _sketch(values: np.ndarray) -> np.ndarray:
     """One bit per hash bucket: whether the set has an odd number of elements there.
 
-    Two sets differ in at least as many elements as their sketches differ in bits.
+    Two sets differ in at least as many elements as their sketches differ in bits. A sketch has
+    two to four bits per element, in a power of two of 64-bit words; one of twice the
+    length turns into a shorter one when its halves are combined by exclusive or.
     """
-    odd = np.bincount((mix(values) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    n_words = max(SKETCH_WORDS, 1 << (len(values) // 32).bit_length())
+    odd = np.bincount((mix(values) % np.uint64(64 * n_words)).astype(np.int64), minlength=64 * n_words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -158,14 +161,14 @@ def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
             keys = [lists.keys(s).view(np.int64) for s in sets]
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            sketches = np.concatenate([_sketch(s) for s in sets])
+            sketches = [_sketch(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     pa.array(np.array([mix(s ^ np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, len(sketches) + 1, SKETCH_WORDS, dtype=np.int32)), pa.array(sketches)),
+                    pa.array(sketches, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
                 names=["doc_id", "n", "set_a", "set_b", "sketch", "keys"],
@@ -199,12 +202,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, like: Likeness, max_broadcast:
 def _may_be_similar(like: Likeness, a: str, b: str) -> Column:
     """False only for sets that cannot be similar, judged by sizes and sketches."""
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    apart = sum(
-        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
-    )
-    return (like.den * small >= like.num * large) & (
-        apart * (like.den + like.num) <= (like.den - like.num) * (small + large)
-    )
+    x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    length = F.least(F.size(x), F.size(y))
+
+    def shortened(sketch: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(sketch) > length, halves).otherwise(sketch)
+
+    bits = F.zip_with(shortened(x), shortened(y), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    apart = F.aggregate(bits, F.lit(0), lambda n, more: n + more)
+    close = F.coalesce(apart * (like.den + like.num) <= (like.den - like.num) * (small + large), F.lit(True))
+    return F.when(like.den * small >= like.num * large, close).otherwise(False)
 
 
 def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast: int = 2_000_000) -> DataFrame:
