@@ -2,9 +2,10 @@
 
 The join treats sets by size. Small sets are listed under all their subsets of
 the sizes that a similar set must share. For large sets that would be too many:
-they are cut into parts by hash value, more parts than two similar sets can
-differ in, and are listed under their parts. Either way, similar sets meet in a
-list. The size from which parts are cheaper is computed from both costs.
+they are cut by hash value into ranges, so many that two similar sets differ in
+at most one element in some of them. Each range has three parts and is listed
+under every two of them. Either way, similar sets meet in a list. The size from
+which ranges are cheaper is computed from both costs.
 
 Long lists are not expanded into pairs. Every member is compared with the
 list's first one; members that this links need no comparison among each other,
@@ -27,7 +28,7 @@ from cirrus.llm.words import find_words, mix
 from cirrus.operators.components import connected_components
 
 SKETCH_WORDS = 8
-SIGNATURE = "doc_id long, n long, set_a long, set_b long, sketch array<long>, keys array<long>"
+SIGNATURE = "doc_id long, n long, set_a long, set_b long, sketch array<long>, fine array<long>, keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class Lists:
 
     def part_cost(self, n: int) -> int:
         """Keys of a large set, counted twice as its lists have more members to scan."""
-        return 2 * sum(self.parts(c)[0] for c in self.classes(n))
+        return 2 * sum(3 * self.ranges(c)[0] for c in self.classes(n))
 
     def classes(self, n: int) -> range:
         """Size classes in which a set of ``n`` elements meets similar sets that are as large or larger."""
@@ -84,11 +85,11 @@ class Lists:
             return range(0)
         return range(int(np.searchsorted(self.firsts, low, "right")), int(np.searchsorted(self.firsts, high, "right")) + 1)
 
-    def parts(self, size_class: int) -> tuple[int, int]:
-        """Number of parts in a size class, and how many of them similar sets have in common at least."""
-        apart = self.like.most_apart(2 * (self.firsts[size_class] - 1))
-        spare = max(3, apart // 4)
-        return apart + spare, spare
+    def ranges(self, size_class: int) -> tuple[int, int]:
+        """Number of ranges in a size class, and in how many of them similar sets differ by one element at most."""
+        many_apart = self.like.most_apart(2 * (self.firsts[size_class] - 1)) // 2
+        spare = max(2, many_apart // 6)
+        return many_apart + spare, spare
 
     def keys(self, values: np.ndarray) -> np.ndarray:
         """Keys of a set, given as ascending, evenly spread 64-bit numbers."""
@@ -101,16 +102,18 @@ class Lists:
             found = [mix(np.array(found, np.uint64))]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
         for c in self.classes(n):
-            n_parts, common = self.parts(c)
-            part = (values >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
-            held = np.diff(sums[cuts])
-            # A part with one shingle or none says little. It counts only if a set has so many of
-            # them that all its common parts could be of this kind.
-            telling = np.diff(cuts) > 1
-            if n_parts - telling.sum() >= common:
+            n_ranges, common = self.ranges(c)
+            part = (values >> np.uint64(32)) * np.uint64(3 * n_ranges) >> np.uint64(32)
+            cuts = np.searchsorted(part, np.arange(3 * n_ranges + 1, dtype=np.uint64))
+            held, size = np.diff(sums[cuts]).reshape(-1, 3), np.diff(cuts).reshape(-1, 3)
+            # Two parts of a range are the range without its third one.
+            held, size = held.sum(axis=1, keepdims=True, dtype=np.uint64) - held, size.sum(axis=1, keepdims=True) - size
+            # Parts with one shingle or none say little. They count only if a set has them in so many
+            # ranges that all those it has in common could be of this kind.
+            telling = size > 1
+            if n_ranges - telling.all(axis=1).sum() >= common:
                 telling[:] = True
-            label = np.arange(n_parts, dtype=np.uint64) + np.uint64(c << 40)
+            label = np.arange(3 * n_ranges, dtype=np.uint64).reshape(-1, 3) + np.uint64(c << 40)
             found.append(mix(held ^ mix(label))[telling])
         return np.concatenate(found) if found else np.empty(0, np.uint64)
 
@@ -139,17 +142,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-def _sketch(values: np.ndarray) -> np.ndarray:
+def _sketch(values: np.ndarray, n_words: int = SKETCH_WORDS) -> np.ndarray:
     """One bit per hash bucket: whether the set has an odd number of elements there.
 
-    Two sets differ in at least as many elements as their sketches differ in bits.
+    Two sets differ in at least as many elements as their sketches differ in bits. A sketch of
+    twice the length turns into a shorter one when its halves are combined by exclusive or.
     """
-    odd = np.bincount((mix(values) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    odd = np.bincount((mix(values) % np.uint64(64 * n_words)).astype(np.int64), minlength=64 * n_words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _fine_sketch(values: np.ndarray) -> np.ndarray:
+    """A sketch with two to four bits per element, in a power of two of 64-bit words."""
+    return _sketch(values, max(SKETCH_WORDS, 1 << (len(values) // 32).bit_length()))
+
+
 def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
-    """Per row of ``docs``: its set's size, two checksums, a sketch and the keys it is listed under."""
+    """Per row of ``docs``: its set's size, two checksums, a short and a fine sketch and the keys it is listed under."""
 
     def run(batches):
         lists = Lists(like)
@@ -166,17 +175,21 @@ def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     pa.array(np.array([mix(s ^ np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(sketches) + 1, SKETCH_WORDS, dtype=np.int32)), pa.array(sketches)),
+                    pa.array([_fine_sketch(s) for s in sets], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                names=["doc_id", "n", "set_a", "set_b", "sketch", "keys"],
+                names=["doc_id", "n", "set_a", "set_b", "sketch", "fine", "keys"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(run, SIGNATURE)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, like: Likeness, max_broadcast: int) -> DataFrame:
-    """The pairs whose sets are similar, by their full shingle sets."""
-    pairs = materialize(pairs, "similar-candidates")
+def _verified(pairs: DataFrame, fine: DataFrame, docs: DataFrame, like: Likeness, max_broadcast: int) -> DataFrame:
+    """The pairs whose sets are similar: by their fine sketches, then by their full shingle sets."""
+    pairs = materialize(pairs, "similar-pairs")
+    for end in ("a", "b"):
+        pairs = pairs.join(fine.select(F.col("doc_id").alias(end), F.struct("n", "fine").alias(f"{end}_set")), end)
+    pairs = materialize(pairs.filter(_fine_sketches_agree(like, "a_set", "b_set")).select("a", "b"), "similar-candidates")
     wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "similar-documents")
 
     def run(batches):
@@ -207,6 +220,21 @@ def _may_be_similar(like: Likeness, a: str, b: str) -> Column:
     )
 
 
+def _fine_sketches_agree(like: Likeness, a: str, b: str) -> Column:
+    """False only for sets that cannot be similar, judged by fine sketches of any two lengths."""
+    x, y = F.col(f"{a}.fine"), F.col(f"{b}.fine")
+    length = F.least(F.size(x), F.size(y))
+
+    def shortened(sketch: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(sketch) == length, sketch).when(F.size(sketch) == 2 * length, halves)
+
+    bits = F.zip_with(shortened(x), shortened(y), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    apart = F.aggregate(bits, F.lit(0), lambda n, more: n + more)
+    most = (like.den - like.num) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return F.coalesce(apart * (like.den + like.num) <= most, F.lit(True))
+
+
 def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -225,6 +253,7 @@ def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast:
     single = real.join(firsts, same).filter("doc_id = first").dropDuplicates(["doc_id", *same])
     listed = single.select("doc_id", F.explode("keys").alias("key"))
     members = _shared_lists(listed)
+    fine = single.select("doc_id", "n", "fine")
     about = single.select("doc_id", F.struct("n", "sketch").alias("set"))
 
     def described(table: DataFrame, column: str) -> DataFrame:
@@ -232,7 +261,7 @@ def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast:
 
     stars = members.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     stars = described(described(stars, "a"), "b").filter(_may_be_similar(like, "a_set", "b_set")).select("a", "b")
-    links = _verified(stars.distinct(), docs, like, max_broadcast)
+    links = _verified(stars.distinct(), fine, docs, like, max_broadcast)
 
     labels = connected_components(links)
     placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -250,7 +279,7 @@ def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast:
     )
     late = others.join(rest, "key").filter("a_label != b_label and (with_hub or a < b)")
     late = late.filter(_may_be_similar(like, "a_set", "b_set")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _verified(late.distinct(), docs, like, max_broadcast)
+    more = _verified(late.distinct(), fine, docs, like, max_broadcast)
 
     every = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     labels = connected_components(every).withColumnsRenamed({"node": "doc_id", "label": "component_id"})
