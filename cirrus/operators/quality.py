@@ -3,8 +3,9 @@ sensor drift and robust daily statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from cirrus import schemas
 from cirrus.functions.meteo import dewpoint, finite_or_null, is_finite, relative_humidity
 from cirrus.functions.timecols import MICROS_PER_HOUR, utc_day, utc_hour
 
@@ -50,6 +51,54 @@ def range_flags(obs: DataFrame, ranges: tuple[tuple[str, float, float], ...] = V
     )
 
 
+def remove_implausible(
+    obs: DataFrame, stuck: DataFrame, ranges: tuple[tuple[str, float, float], ...] = VALID_RANGES
+) -> DataFrame:
+    """``obs`` without values that are not finite, out of range, or temperatures of a ``stuck`` run.
+
+    ``removed_columns`` names what was removed. Runs are joined by station and
+    UTC day, which hold few runs each, and no reading lies in two of them.
+    """
+    limits = {name: (low, high) for name, low, high in ranges}
+    days = F.sequence(utc_day(F.col("start_ts")), utc_day(F.col("end_ts")))
+    runs = stuck.select(
+        F.col("station_id").alias("run_station"),
+        F.explode(days).alias("run_day"),
+        F.struct("start_ts", "first_payload_id").alias("run_first"),
+        F.struct("end_ts", "last_payload_id").alias("run_last"),
+    )
+    at = F.struct(F.col("timestamp_utc").alias("ts"), F.col("payload_id").alias("id"))
+    inside = (
+        (F.col("station_id") == F.col("run_station"))
+        & (utc_day(F.col("timestamp_utc")) == F.col("run_day"))
+        & (at >= F.col("run_first"))
+        & (at <= F.col("run_last"))
+    )
+    rows = obs.join(runs, inside, "left")
+
+    def bad(name: str) -> Column:
+        value = F.col(name)
+        wrong = ~is_finite(value)
+        if name in limits:
+            low, high = limits[name]
+            wrong = wrong | (value < low) | (value > high)
+        if name == "temperature":
+            wrong = wrong | F.col("run_day").isNotNull()
+        return value.isNotNull() & wrong
+
+    measures = [column for _, column in schemas.FIELD_MAP]
+    removed = F.array_compact(F.array(*[F.when(bad(name), F.lit(name)) for name in sorted(measures)]))
+    cleaned = rows.select(
+        "payload_id", "station_id", "timestamp_utc", *[F.when(~bad(m), F.col(m)).alias(m) for m in measures],
+        removed.alias("removed_columns"),
+    )
+    vp = F.col("vp")
+    return cleaned.select(
+        "payload_id", "station_id", "timestamp_utc", *measures,
+        F.when(vp != 0, dewpoint(vp)).alias("dewpoint_temp"), "removed_columns",
+    )
+
+
 def dewpoint_audit(obs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Readings whose stored dew point disagrees with the value recomputed from vapour pressure."""
     stored, recomputed = F.col("stored"), F.col("recomputed")

@@ -67,7 +67,7 @@ def stuck_sensor_runs(obs: DataFrame, min_readings: int = 360) -> DataFrame:
         runs.groupBy("station_id", "run")
         .agg(
             F.min(first).alias("first"),
-            F.max("timestamp_utc").alias("end_ts"),
+            F.max(first).alias("last"),
             F.first("temperature").alias("value"),
             F.count("*").alias("n_readings"),
         )
@@ -76,7 +76,8 @@ def stuck_sensor_runs(obs: DataFrame, min_readings: int = 360) -> DataFrame:
             "station_id",
             F.col("first.payload_id").alias("first_payload_id"),
             F.col("first.timestamp_utc").alias("start_ts"),
-            "end_ts",
+            F.col("last.payload_id").alias("last_payload_id"),
+            F.col("last.timestamp_utc").alias("end_ts"),
             "value",
             "n_readings",
         )

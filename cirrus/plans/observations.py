@@ -158,6 +158,10 @@ def temperature_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stretches of 360 or more readings repeating one exact temperature."""
+    return _stuck_runs(spark, base_dir).drop("last_payload_id")
+
+
+def _stuck_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.stuck_sensor_runs(landed(spark, base_dir, _present("temperature")), 360)
 
 
@@ -181,6 +185,11 @@ def observation_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.drop_resends(landed(spark, base_dir), 60).select(*schemas.OBSERVATION_COLUMNS)
 
 
+def quality_controlled_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading once, with implausible values removed and named, and the dew point computed anew."""
+    return quality.remove_implausible(observation_dedup(spark, base_dir), _stuck_runs(spark, base_dir))
+
+
 def station_proximity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected groups of stations within 25 km of each other, chained."""
     return spatial.proximity_groups(spark, read_table(spark, base_dir, "stations"), 25.0)

@@ -1,4 +1,4 @@
-"""Writers for the observation, quarantine, record and asset tables.
+"""Writers for observation tables, and for any table by its key.
 
 Tables are Parquet folders. The observation table is partitioned by UTC
 date (``obs_date``) so day-range jobs rewrite only their partitions.
@@ -65,9 +65,16 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop(DATE_PARTITION)
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Append rejected messages with their error code."""
-    df.write.mode("append").parquet(path)
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows of ``df`` whose key the table at ``path`` lacks, so that a rerun adds nothing.
+
+    ``df`` holds each key once. Only the table's key columns are read.
+    """
+    spark = df.sparkSession
+    if _exists(spark, path):
+        known = spark.read.parquet(path).select(*[F.col(k).alias(f"known_{k}") for k in key])
+        df = df.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in key], "left_anti")
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def merge_observations(spark: SparkSession, source: DataFrame, path: str) -> None:
@@ -118,16 +125,6 @@ def replace_observation_days(spark: SparkSession, fresh: DataFrame, path: str, f
         day += dt.timedelta(days=1)
 
 
-def write_records(df: DataFrame, path: str) -> None:
-    """Append decoded records (variant values kept) to the record sink."""
-    df.write.mode("append").parquet(path)
-
-
-def append_assets(df: DataFrame, path: str) -> None:
-    """Append successful downloads to the binary asset store, partitioned by run."""
-    df.write.mode("append").partitionBy("run_id").parquet(path)
-
-
 def export_latest_assets(latest: DataFrame, folder: str) -> None:
     """Write the latest content of each name as a loose file in ``folder``.
 
