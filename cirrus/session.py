@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "cirrus", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "cirrus", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time and splits skewed partitions; the UI stays off for batch runs.
+    time and splits skewed partitions; the UI stays off for batch runs. The number
+    of shuffle partitions is the cluster's own unless given.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

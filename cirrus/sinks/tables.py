@@ -107,12 +107,7 @@ def replace_observation_days(spark: SparkSession, fresh: DataFrame, path: str, f
         .withColumn(DATE_PARTITION, utc_day(F.col("timestamp_utc")))
         .filter(F.col(DATE_PARTITION).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path)
     # The days present in the range are at most its length, so listing them is cheap.
     written = {r[0] for r in rows.select(DATE_PARTITION).distinct().collect()}
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
