@@ -241,16 +241,20 @@ def similar_groups(docs: DataFrame, like: Likeness = Likeness(), max_broadcast:
     A component holds all documents that chains of similar pairs connect; its id is the
     smallest ``doc_id``. Documents without words are linked with nothing. Rows with equal
     ids count as one document, and rows without an id, which stay apart, have no component.
-    Up to ``max_broadcast`` document ids are sent to all executors when texts are read again.
+    Up to ``max_broadcast`` numbers of copies, or document ids when texts are read again, are
+    sent to all executors; beyond that the same joins are shuffled.
     """
-    found = materialize(signatures(docs, like), "similar-signatures")
+    numbered = signatures(docs, like).withColumn("row", F.monotonically_increasing_id())
+    found = materialize(numbered, "similar-signatures")
     same = ["n", "set_a", "set_b"]
     real = found.filter("n > 0 and doc_id is not null")
-    firsts = materialize(real.groupBy(*same).agg(F.min("doc_id").alias("first")), "similar-exact")
-    copies = real.select("doc_id", *same).join(firsts, same).filter("doc_id != first").select("doc_id", "first")
+    firsts = real.groupBy(*same).agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    copies = real.select("doc_id", "row", *same).join(materialize(firsts, "similar-exact"), same).filter("row != first.row")
+    copies = materialize(copies.select("row", "doc_id", F.col("first.doc_id").alias("first")), "similar-copies")
 
-    # From here on, one document stands for all with the same set.
-    single = real.join(firsts, same).filter("doc_id = first").dropDuplicates(["doc_id", *same])
+    # From here on, one row stands for all with the same set. The others are left out by their
+    # numbers, so that the long key arrays need not be shuffled to find them.
+    single = real.join(broadcast_up_to(copies.select("row"), max_broadcast), "row", "left_anti")
     listed = single.select("doc_id", F.explode("keys").alias("key"))
     members = _shared_lists(listed)
     fine = single.select("doc_id", "n", "fine")
