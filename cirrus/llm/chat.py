@@ -15,8 +15,18 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cirrus.llm.tables import let, total
 
 START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
+# The three marks of a turn and its line feed.
 TURN_COST = 4
 BLOCK = 256
+# Letters of which any two are one token, unless an accent follows that may join the letter before it.
+PAIRED = r"(?!fk|oa|.\p{M})[a-ik-pr-u]"
+# Characters whose lower case or composed form (NFC) has up to eight bytes more.
+GROWING = (
+    r"[\u0130\u023A\u023E\u0344\u0958-\u095F\u09DC\u09DD\u09DF\u0A33\u0A36\u0A59-\u0A5B\u0A5E\u0B5C\u0B5D"
+    r"\u0F43\u0F4D\u0F52\u0F57\u0F5C\u0F69\u0F73\u0F75\u0F76\u0F78\u0F81\u0F93\u0F9D"
+    r"\u0FA2\u0FA7\u0FAC\u0FB9\u2ADC\uFA6C\uFACF-\uFAD1\uFAD5-\uFAD7\uFB1D\uFB1F\uFB2A-\uFB36\uFB38-\uFB3C"
+    r"\uFB3E\uFB40\uFB41\uFB43\uFB44\uFB46-\uFB4E\x{1D15E}-\x{1D164}\x{1D1BB}-\x{1D1C0}]"
+)
 
 
 def escape(text: Column) -> Column:
@@ -29,9 +39,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """Words and signs, and the cost of the turn's marks; any other count can be passed instead."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + TURN_COST
+def most_tokens(text: Column) -> Column:
+    """At least as many tokens as ``word_bpe_49k`` makes of ``text``, and at most one per UTF-8 byte of its normal form.
+
+    Two neighbours of ``PAIRED`` never stay apart, so up to three such letters make two tokens.
+    Every other byte counts as a token, except for white space.
+    """
+    bytes_left = F.octet_length(F.regexp_replace(text, rf"(?i)\s+|({PAIRED}){PAIRED}((?:{PAIRED})?)", "$1$2"))
+    return bytes_left + 8 * F.regexp_count(text, F.lit(GROWING))
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
@@ -70,20 +85,23 @@ def chat_windows(
     budget: int = 2048,
     history_turns: int = 2,
     history_tokens: int = 512,
-    tokens=estimated_tokens,
+    tokens=most_tokens,
 ) -> DataFrame:
     """One row per window: ``conv_id``, ``window_no``, ``formatted``, ``n_repeated``, ``n_tokens`` and ``loss``.
 
     ``n_repeated`` is how many leading turns of the window are repeated ones.
+    ``tokens`` counts the tokens of a role or text; the default never counts too few.
     ``loss`` lists the code-point ranges of the texts to train on. A null role
     or text is an empty one, turns with a null number come first, and equal rows
     are turns of their own. A window is over budget only if it consists of a
-    single longer turn, or if the system turn takes over half the budget.
+    single turn too long to fit beside the system turn, or if the system turn
+    takes over half the budget.
     """
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    turns = _numbered(turns.withColumn("tokens", tokens(F.col("text")).cast("long")))
+    count = tokens(escape(F.col("role"))) + tokens(escape(F.col("text"))) + TURN_COST
+    turns = _numbered(turns.withColumn("tokens", count.cast("long")))
     room = F.lit(budget - history_tokens) - F.coalesce("system.tokens", F.lit(0))
     room = F.greatest(room, F.lit(max(1, budget // 2 - history_tokens)))
     span = F.floor(F.col("at") / room)
@@ -97,12 +115,15 @@ def chat_windows(
     turns = turns.withColumn("part", F.explode(ahead)).withColumn("copy", F.col("part") < block)
     turns = turns.withColumn("text", F.when(~F.col("copy"), F.col("text")))
     order = Window.partitionBy("conv_id", "part").orderBy("no")
-    later = [F.struct("span", "at")] + [F.lead(F.struct("span", "at"), i).over(order) for i in range(1, history_turns + 1)]
+    # A turn too long for a span is alone in its window, with only the history that still fits.
+    own = F.when(F.col("span") % 2 == 1, F.col("tokens") + F.coalesce("system.tokens", F.lit(0))).otherwise(0)
+    place = F.struct("span", "at", (budget - own).alias("free"))
+    later = [place] + [F.lead(place, i).over(order) for i in range(1, history_turns + 1)]
     turns = turns.withColumn("later", F.array(*later)).filter(~F.col("copy"))
     opens = [
         F.when(
             (F.col("later")[i]["span"] != F.col("later")[i - 1]["span"])
-            & (F.col("later")[i]["at"] - F.col("at") <= history_tokens)
+            & (F.col("later")[i]["at"] - F.col("at") <= F.least(F.lit(history_tokens), F.col("later")[i]["free"]))
             & ~((F.col("no") == 0) & F.col("system").isNotNull()),
             F.col("later")[i]["span"],
         )
