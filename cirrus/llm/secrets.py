@@ -142,21 +142,41 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(places, F.lit(0.0).cast("double"), lambda t, i: t + ratio(i))
 
 
-def add_random(scanned: Column, ratios: list[float], least_ratio: float = 15.0) -> Column:
-    """Known spans and, between them, the runs whose characters look random, by start."""
-
-    def apart(spans: Column) -> Column:
-        def free(s: Column, i: Column) -> Column:
-            def clear(other: Column) -> Column:
-                return F.coalesce((other["end"] <= s["start"]) | (other["start"] >= s["end"]), F.lit(True))
+def uncovered(known: Column, runs: Column) -> Column:
+    """The parts of ``runs`` outside all ``known`` spans, by start, in one pass over both."""
+    nothing = F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"), F.lit("").alias("value"))
+
+    def add(parts: Column, rest: Column, end: Column) -> Column:
+        part = F.struct(
+            rest["start"].alias("start"), F.lit(len(KINDS)).alias("kind_no"), F.lit("random").alias("kind"), end.alias("end"),
+            F.substring(rest["value"], F.lit(1), (end - rest["start"]).cast("int")).alias("value"),
+        )
+        return F.when(end > rest["start"], F.concat(parts, F.array(part).cast(SPAN))).otherwise(parts)
+
+    def after(span: Column, start: Column) -> Column:
+        value = F.substring(span["value"], (start - span["start"] + 1).cast("int"), F.length(span["value"]))
+        return F.struct(start.alias("start"), span["end"].alias("end"), value.alias("value"))
+
+    def step(state: Column, s: Column) -> Column:
+        is_run, rest = s["kind_no"] == len(KINDS), state["rest"]
+        return F.struct(
+            F.when(is_run, state["covered"]).otherwise(F.greatest(state["covered"], s["end"])).alias("covered"),
+            F.when(is_run, after(s, F.greatest(s["start"], state["covered"])))
+            .otherwise(after(rest, F.greatest(rest["start"], s["end"]))).alias("rest"),
+            add(state["parts"], rest, F.when(is_run, rest["end"]).otherwise(F.least(rest["end"], s["start"]))).alias("parts"),
+        )
 
-            near = clear(F.get(spans, i - 2)) & clear(F.get(spans, i - 1)) & clear(F.get(spans, i + 1))
-            return (s["kind_no"] < len(KINDS)) | near
+    start = F.struct(F.lit(0).cast("long").alias("covered"), nothing.alias("rest"), F.array().cast(SPAN).alias("parts"))
+    return F.aggregate(
+        F.sort_array(F.concat(known, runs)), start, step, lambda state: add(state["parts"], state["rest"], state["rest"]["end"])
+    )
 
-        return F.filter(spans, free)
 
-    unlike_words = F.filter(scanned["runs"], lambda r: log_ratio(r["value"], ratios) >= least_ratio)
-    return let(F.sort_array(F.concat(scanned["known"], unlike_words)), apart)
+def add_random(scanned: Column, ratios: list[float], least_ratio: float = 15.0) -> Column:
+    """Known spans and, outside them, the runs and parts of runs whose characters look random, by start."""
+    parts = F.when(F.size(scanned["known"]) == 0, scanned["runs"]).otherwise(uncovered(scanned["known"], scanned["runs"]))
+    unlike_words = F.filter(parts, lambda r: log_ratio(r["value"], ratios) >= least_ratio)
+    return F.sort_array(F.concat(scanned["known"], unlike_words))
 
 
 def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
@@ -166,14 +186,17 @@ def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> Data
     """
     scanned = materialize(docs.select(scan(F.col(text)).alias("s")).select("s.*"), "secrets-samples")
     ratios = train(samples(scanned))
-    found = F.array_distinct(F.filter(add_random(scan(F.col(text)), ratios), lambda s: s["kind"] == "random")["value"])
-    clean = F.aggregate(found, F.col(text), lambda t, v: F.replace(t, v, F.lit(MASK)))
+    clean = F.col(text)
     for kind, pattern, group, least in KINDS:
         if group:
             head, _, value = pattern.rpartition("(")
             clean = F.regexp_replace(clean, f"({head}){value.removesuffix('+)')}{{{least},}}", f"$1{MASK}")
         else:
             clean = F.regexp_replace(clean, f"(?=\\S{{{least}}}){pattern}", MASK)
+    # Longest first, so that no string is broken up by a shorter one inside it.
+    found = F.filter(add_random(scan(F.col(text)), ratios), lambda s: s["kind"] == "random")["value"]
+    found = F.sort_array(F.array_distinct(F.transform(found, lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))), asc=False)
+    clean = F.aggregate(found["v"], clean, lambda t, v: F.replace(t, v, F.lit(MASK)))
     out = docs.withColumn(text, clean)
     return out.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length in docs.columns else out
 
