@@ -299,11 +299,40 @@ def _shared_lists(listed: DataFrame) -> DataFrame:
     return materialize(ends.filter("hub != last").drop("last").distinct(), "similar-lists")
 
 
+def _with_own_ids(docs: DataFrame, max_broadcast: int) -> DataFrame:
+    """Rows of ``docs`` as ``doc``, with their ``text`` and a ``doc_id`` that no two different texts share.
+
+    It is the row's own id, or a hash above all usual ids where that is missing or stands for several texts.
+    """
+    content = F.xxhash64("text")
+    texts = docs.filter("doc_id is not null").groupBy(F.col("doc_id").alias("shared_id")).agg(
+        F.min(content).alias("low"), F.max(content).alias("high")
+    )
+    shared = materialize(texts.filter("low != high").select("shared_id"), "similar-shared-ids")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"))
+    rows = rows.join(broadcast_up_to(shared, max_broadcast), F.col("doc.doc_id") == F.col("shared_id"), "left")
+    hashed = F.xxhash64("doc.doc_id", "doc.text").bitwiseAND(2**62 - 1).bitwiseOR(2**62)
+    usual = F.col("doc.doc_id").isNotNull() & F.col("shared_id").isNull()
+    return rows.select("doc", "doc.text", F.when(usual, F.col("doc.doc_id").cast("long")).otherwise(hashed).alias("doc_id"))
+
+
 def keep_one_of_each(docs: DataFrame, like: Likeness = Likeness(), max_broadcast: int = 2_000_000) -> DataFrame:
-    """``docs`` without near copies: of each group of similar documents, the one with the smallest id stays."""
-    dropped = similar_groups(docs, like, max_broadcast).filter("component_id < doc_id").select("doc_id").distinct()
-    dropped = broadcast_up_to(materialize(dropped, "similar-dropped"), max_broadcast)
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """``docs`` without near copies: one row of each group of similar documents stays.
+
+    It is the one with the smallest id. Rows without an id, and those whose id
+    stands for several texts, stay only if their group has no other.
+    """
+    rows = _with_own_ids(docs, max_broadcast)
+    groups = similar_groups(rows.select("doc_id", "text"), like, max_broadcast).filter("n_shingles > 0")
+    copied = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    copied = copied.filter("first < doc_id or n > 1").select("doc_id", (F.col("first") == F.col("doc_id")).alias("stays"))
+    copied = materialize(copied, "similar-dropped")
+    kept = rows.join(broadcast_up_to(copied.select("doc_id"), max_broadcast), "doc_id", "left_anti").select("doc.*")
+    repeated = copied.filter("stays").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = rows.join(broadcast_up_to(repeated, max_broadcast), "doc_id", "left_semi").groupBy("doc_id").agg(F.first("doc").alias("doc"))
+    return kept.union(once.select("doc.*"))
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

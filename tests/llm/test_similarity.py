@@ -97,5 +97,15 @@ def test_repeated_and_empty_tables(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_groups(docs).collect())
     assert got == [(0, 2, 0), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3)]
-    assert len(keep_one_of_each(docs).collect()) == 5
+    kept = sorted((r.doc_id, r.text or "") for r in keep_one_of_each(docs).collect())
+    assert kept == [(1, "a b c d e f"), (3, ""), (3, "")]
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_one_copy_stays_whatever_its_id(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (None, "g h i j k l"), (4, "m n o p q r"), (4, "s t u v w x"),
+            (5, "s t u v w x"), (6, "y z a b c d"), (6, "y z a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text, r.doc_id) for r in keep_one_of_each(docs).collect())
+    assert kept == [("a b c d e f", None), ("g h i j k l", None), ("m n o p q r", 4), ("s t u v w x", 5), ("y z a b c d", 6)]
+    assert keep_one_of_each(docs.limit(0)).count() == 0
