@@ -27,15 +27,17 @@ def _words_of(words: Words, i: int) -> list[str]:
     return b" ".join(filter(None, own)).decode("latin-1").split(" ") if any(own) else []
 
 
-def build_automaton(items: list[tuple[object, str | None]], window: int) -> ahocorasick.Automaton:
+def build_automaton(items: list[tuple[object, str | None]], window: int, short: bool = True) -> ahocorasick.Automaton:
     """An automaton over all windows of the items; each yields its number of words and its items.
 
-    An item with fewer words than ``window`` is one shorter pattern, one without words has none.
+    An item with fewer words than ``window`` is one shorter pattern if ``short`` is set, one without words has none.
     """
     found = find_words(pa.array([text for _, text in items], pa.string()), NOT_WORD)
     patterns: dict[str, tuple[int, set]] = {}
     for i, (item, _) in enumerate(items):
         words = _words_of(found, i)
+        if len(words) < window and not short:
+            continue
         for at in range(max(1, len(words) - window + 1) if words else 0):
             own = words[at : at + window]
             patterns.setdefault(f" {' '.join(own)} ", (len(own), set()))[1].add(item)
@@ -77,13 +79,15 @@ def _search(words: Words, i: int, automaton: ahocorasick.Automaton) -> tuple[lis
 
 
 def find_items(
-    docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, window: int = 10, max_bytes: int = 32 << 20
+    docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, window: int = 10, max_bytes: int = 32 << 20,
+    short: bool = True,
 ) -> DataFrame:
     """The columns ``keep`` of ``docs``, by default all, as one struct column ``doc``, with ``n_words``, the ``hits`` and the ``items`` found.
 
     ``hits`` are runs of hit words: their place in the text (code points, end
     exclusive) and among its words. ``items`` are distinct item ids as sorted strings.
     Null texts have no words; items without an id add hits but are not listed.
+    Items of fewer than ``window`` words are searched for whole, or not at all unless ``short`` is set.
     The benchmark is read in groups of at most ``max_bytes`` of text, one automaton
     each; usually there is one group, and more are searched one after the other.
     """
@@ -93,8 +97,8 @@ def find_items(
                        F.array().cast(HITS).alias("hits"), F.array().cast("array<string>").alias("items"))
     groups = _groups(benchmark, max_bytes)
     for items in groups[:-1]:
-        rows = materialize(_searched(rows, spark.sparkContext.broadcast(items), window), "benchmark-hits")
-    return _searched(rows, spark.sparkContext.broadcast(groups[-1]), window, keep_text=False)
+        rows = materialize(_searched(rows, spark.sparkContext.broadcast(items), window, short), "benchmark-hits")
+    return _searched(rows, spark.sparkContext.broadcast(groups[-1]), window, short, keep_text=False)
 
 
 def _groups(benchmark: DataFrame, max_bytes: int) -> list[list[tuple[str | None, str | None]]]:
@@ -123,12 +127,12 @@ def _merged(old: list[dict], new: list[dict]) -> list[dict]:
     return out
 
 
-def _searched(rows: DataFrame, items, window: int, keep_text: bool = True) -> DataFrame:
+def _searched(rows: DataFrame, items, window: int, short: bool, keep_text: bool = True) -> DataFrame:
     """``rows`` with the matches of one group of items added."""
     names = [c for c in rows.columns if keep_text or c != "text"]
 
     def run(batches):
-        automaton = build_automaton(items.value, window)
+        automaton = build_automaton(items.value, window, short)
         for part in (p for batch in batches for p in slices(batch, "text")):
             words = find_words(part.column("text"), NOT_WORD)
             hits, found = part.column("hits").to_pylist(), part.column("items").to_pylist()
@@ -153,8 +157,11 @@ def n_hit_words(hits: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without any benchmark passage, unchanged."""
-    return find_items(docs, benchmark).filter(F.size("hits") == 0).select("doc.*")
+    """The rows of ``docs`` without any ten-word passage of the benchmark, unchanged.
+
+    Shorter items, such as answers of one word, are also found in texts that have nothing to do with the benchmark.
+    """
+    return find_items(docs, benchmark, short=False).filter(F.size("hits") == 0).select("doc.*")
 
 
 def contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,11 +73,19 @@ def test_odd_texts_and_offsets(spark, max_bytes):
             assert WORD.findall(lower[h.start : h.end]) == whole and lower[h.start : h.end].startswith(whole[0])
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == {i for i, t in enumerate(texts) if not expected(t, patterns)[1]}
+    passages = {p: found for p, found in patterns.items() if len(p) == 10}
+    assert {r.doc_id for r in clean.collect()} == {i for i, t in enumerate(texts) if not expected(t, passages)[1]}
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_answers_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "yes it is blue and so on"), (2, "x a b c d e f g h i j y")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "blue"), (2, "it is"), (3, "a b c d e f g h i j")], "item_id long, text string")
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
+    assert {r.doc.doc_id: r["items"] for r in find_items(docs, benchmark).collect()} == {1: ["1", "2"], 2: ["3"]}
+
+
 def test_word_hashes_tell_words_apart():
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choices("abé\U0001f600", k=rng.choice([1, 3, 7, 8, 9, 16, 17, 300]))) for _ in range(50)) for _ in range(40)]
