@@ -1,7 +1,7 @@
 """Quality rules whose limits come from the corpus itself.
 
-Every document is measured once (words, symbols, capitals, repeated lines and
-repeated passages). Quantile sketches of the measures are kept per language
+Every document is measured once (words, symbols, capitals, repeated lines,
+repeated passages and words said twice in a row). Quantile sketches of the measures are kept per language
 and source; their quartiles set each group's limits, so a source of tables or
 of code is judged by what is usual there and not by one fixed cutoff.
 """
@@ -26,6 +26,7 @@ MEASURES = (
     ("capital_share", "n_capitals", "word_chars", 0.04),
     ("repeat_share", "n_repeat_words", "n_words", 0.04),
     ("dup_line_share", "n_dup_lines", "n_lines", 0.08),
+    ("stutter_share", "n_stutters", "n_words", 0.04),
 )
 
 
@@ -67,6 +68,7 @@ def measure(text: Column) -> Column:
 
     Words are runs of characters other than ASCII white space. ``n_lines``
     counts lines with a word; a line is a duplicate if an earlier one is equal.
+    ``n_stutters`` counts words equal to the word before them.
     """
     text = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACE))
@@ -83,6 +85,7 @@ def measure(text: Column) -> Column:
                 F.size(w).cast("long").alias("n_words"),
                 F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                 _repeated_words(w).alias("n_repeat_words"),
+                F.size(F.filter(w, lambda word, i: word == F.get(w, i - 1))).cast("long").alias("n_stutters"),
             ),
         ).alias("w"),
         let(

@@ -60,6 +60,15 @@ def test_limits_follow_the_group(spark):
     assert kept == set(range(600))
 
 
+def test_words_said_many_times_in_a_row(spark):
+    prose = [(i, " ".join(f"w{(i + j) % 90}" for j in range(40)), "en", "prose", 0) for i in range(300)]
+    stutter = (900, " ".join(f"w{j // 6}" for j in range(240)), "en", "prose", 0)
+    rows = measured(spark.createDataFrame([*prose, stutter], SCHEMA))
+    out = {r.doc["doc_id"]: r for r in judged(rows, limits(rows)).collect()}
+    assert [i for i, r in out.items() if not r.kept] == [900]
+    assert out[900].n_stutters == 200 and out[900].reasons == ["stutter_share"]
+
+
 def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([], SCHEMA + ", n_words string, kept string")
     out = keep_good(df)
