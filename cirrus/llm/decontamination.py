@@ -10,7 +10,7 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cirrus.llm.tables import materialize, read_corpus
 from cirrus.llm.tokens import slices
@@ -88,30 +88,42 @@ def find_items(
     exclusive) and among its words. ``items`` are distinct item ids as sorted strings.
     Null texts have no words; items without an id add hits but are not listed.
     Items of fewer than ``window`` words are searched for whole, or not at all unless ``short`` is set.
-    The benchmark is read in groups of at most ``max_bytes`` of text, one automaton
-    each; usually there is one group, and more are searched one after the other.
+    The benchmark is read in groups of about ``max_bytes`` of text, one automaton
+    each; usually there is one group. More are fetched, searched and released one after the other.
     """
     spark = docs.sparkSession
     kept = [f"`{c}`" for c in keep or docs.columns]
     rows = docs.select(F.struct(*kept).alias("doc"), F.col("text"), F.lit(0).cast("long").alias("n_words"),
                        F.array().cast(HITS).alias("hits"), F.array().cast("array<string>").alias("items"))
-    groups = _groups(benchmark, max_bytes)
-    for items in groups[:-1]:
-        rows = materialize(_searched(rows, spark.sparkContext.broadcast(items), window, short), "benchmark-hits")
-    return _searched(rows, spark.sparkContext.broadcast(groups[-1]), window, short, keep_text=False)
-
-
-def _groups(benchmark: DataFrame, max_bytes: int) -> list[list[tuple[str | None, str | None]]]:
-    """The benchmark's items in groups of bounded size; at least one group, which may be empty."""
-    groups, size = [[]], 0
-    for r in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        n = len((r.text or "").encode())
-        if groups[-1] and size + n > max_bytes:
-            groups.append([])
-            size = 0
-        groups[-1].append((r.item_id, r.text))
-        size += n
-    return groups
+    *earlier, last = _groups(benchmark, max_bytes)
+    for group in earlier:
+        items = spark.sparkContext.broadcast(_fetched(group))
+        rows = materialize(_searched(rows, items, window, short), "benchmark-hits")
+        items.destroy()
+    return _searched(rows, spark.sparkContext.broadcast(_fetched(last)), window, short, keep_text=False)
+
+
+def _groups(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The benchmark's items in groups of at most ``max_bytes`` and one item; at least one group, which may be empty.
+
+    Items are dealt to as many parts as there are groups to expect, and parts that got too much are cut.
+    """
+    size = F.greatest(F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(1)).cast("long")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text", size.alias("size"))
+    n_bytes = items.agg(F.sum("size")).first()[0] or 0
+    if n_bytes <= max_bytes:
+        return [items]
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(-(-n_bytes // max_bytes)))
+    numbered = items.withColumn("row", F.monotonically_increasing_id()).withColumn("part", part)
+    before = F.sum("size").over(Window.partitionBy("part").orderBy("row")) - F.col("size")
+    numbered = materialize(numbered.withColumn("cut", F.floor(before / max_bytes)), "benchmark-groups")
+    found = numbered.select("part", "cut").distinct().collect()
+    return [numbered.filter((F.col("part") == g.part) & (F.col("cut") == g.cut)) for g in found]
+
+
+def _fetched(group: DataFrame) -> list[tuple[str | None, str | None]]:
+    """Ids and texts of one group."""
+    return [(r.item_id, r.text) for r in group.select("item_id", "text").collect()]
 
 
 def _merged(old: list[dict], new: list[dict]) -> list[dict]:

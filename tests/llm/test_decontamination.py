@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cirrus.llm import decontamination
 from cirrus.llm.decontamination import contamination, drop_contaminated, find_items
 from cirrus.llm.words import find_words
 
@@ -86,6 +87,22 @@ def test_short_answers_drop_no_documents(spark):
     assert {r.doc.doc_id: r["items"] for r in find_items(docs, benchmark).collect()} == {1: ["1", "2"], 2: ["3"]}
 
 
+def test_benchmark_is_fetched_in_bounded_groups(spark, monkeypatch):
+    sizes, fetched = [], decontamination._fetched
+
+    def watched(group):
+        items = fetched(group)
+        sizes.append(sum(len(text) for _, text in items))
+        return items
+
+    monkeypatch.setattr(decontamination, "_fetched", watched)
+    benchmark = spark.createDataFrame([(i, f"word{i:03} " * 10) for i in range(40)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"word{i:03} " * 10) for i in range(0, 80, 13)], "doc_id long, text string")
+    found = {r.doc.doc_id: r["items"] for r in find_items(docs, benchmark, max_bytes=1000).collect()}
+    assert found == {i: [str(i)] if i < 40 else [] for i in range(0, 80, 13)}
+    assert sum(sizes) == 40 * 80 and max(sizes) <= 1080
+
+
 def test_word_hashes_tell_words_apart():
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choices("abé\U0001f600", k=rng.choice([1, 3, 7, 8, 9, 16, 17, 300]))) for _ in range(50)) for _ in range(40)]
