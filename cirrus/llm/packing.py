@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cirrus.llm.tables import read_corpus
 from cirrus.llm.tokens import encode_with_end, slices, tokenizer_path
 
+SLICE_BYTES = 6 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -81,12 +82,13 @@ def pack(
     only ``end_id`` is left. Repeated rows are packed as documents of their own.
     ``ids`` holds the piece's tokens as little-endian unsigned 32-bit integers.
     Nothing is shuffled: each task packs what it reads, in groups of about
-    ``group`` sequences, and numbers its sequences from its partition's number.
+    ``group`` sequences, and numbers its sequences from its partition's number. A task holds
+    a few MB of text at a time, or one longer text whole, whose tokens are made part by part.
     """
 
     def run(batches):
         next_id = TaskContext.get().partitionId() << 40
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
             ids, bounds = encode_with_end(part.column("text"), path, end_id)
             doc, start, length = _cut(bounds, capacity, max_piece)
             sequence = np.empty(len(doc), np.int64)

@@ -2,10 +2,11 @@
 
 The join treats sets by size. Small sets are listed under all their subsets of
 the sizes that a similar set must share. For large sets that would be too many:
-they are cut by hash value into ranges, so many that two similar sets differ in
-at most one element in some of them. Each range has three parts and is listed
-under every two of them. Either way, similar sets meet in a list. The size from
-which ranges are cheaper is computed from both costs.
+they are entered in the inverted lists of single shingles, and only in those of
+their rarest ones, as many as two similar sets cannot all differ in. A passage
+that many documents share is frequent, so it makes no long lists. Either way,
+similar sets meet in a list. The size from which inverted lists are cheaper is
+computed from both costs.
 
 Long lists are not expanded into pairs. Every member is compared with the
 list's first one; members that this links need no comparison among each other,
@@ -28,6 +29,8 @@ from cirrus.llm.words import find_words, mix
 from cirrus.operators.components import connected_components
 
 SKETCH_WORDS = 8
+SEEN_BITS = 20
+SLICE_BYTES = 16 << 20
 SIGNATURE = "doc_id long, n long, set_a long, set_b long, sketch array<long>, fine array<long>, keys array<long>"
 
 
@@ -55,14 +58,10 @@ class Likeness:
 class Lists:
     """Under which keys a set is listed."""
 
-    def __init__(self, like: Likeness, step: float = 1.3):
+    def __init__(self, like: Likeness, scan_cost: int = 4):
         self.like = like
         self.small = 0
-        self.firsts, size = [1], 1
-        while size < 2**40:
-            size = max(size + 1, like.largest_partner(size) + 1, int(size * step) + 1)
-            self.firsts.append(size)
-        while self.subset_cost(self.small + 1) <= self.part_cost(self.small + 1):
+        while self.subset_cost(self.small + 1) <= scan_cost * self.n_rarest(self.small + 1):
             self.small += 1
 
     def subset_sizes(self, n: int, largest: int) -> set[int]:
@@ -74,48 +73,35 @@ class Lists:
         """Keys of a small set."""
         return sum(math.comb(n, size) for size in self.subset_sizes(n, n + n))
 
-    def part_cost(self, n: int) -> int:
-        """Keys of a large set, counted twice as its lists have more members to scan."""
-        return 2 * sum(3 * self.ranges(c)[0] for c in self.classes(n))
-
-    def classes(self, n: int) -> range:
-        """Size classes in which a set of ``n`` elements meets similar sets that are as large or larger."""
-        low, high = max(n, self.small + 1), self.like.largest_partner(n)
-        if high < low:
-            return range(0)
-        return range(int(np.searchsorted(self.firsts, low, "right")), int(np.searchsorted(self.firsts, high, "right")) + 1)
-
-    def ranges(self, size_class: int) -> tuple[int, int]:
-        """Number of ranges in a size class, and in how many of them similar sets differ by one element at most."""
-        many_apart = self.like.most_apart(2 * (self.firsts[size_class] - 1)) // 2
-        spare = max(2, many_apart // 6)
-        return many_apart + spare, spare
-
-    def keys(self, values: np.ndarray) -> np.ndarray:
-        """Keys of a set, given as ascending, evenly spread 64-bit numbers."""
-        n, spread = len(values), mix(values)
-        found = []
-        if 0 < n <= self.small:
+    def n_rarest(self, n: int) -> int:
+        """How many of its rarest shingles a set of ``n`` is listed under, to meet all similar sets that are large.
+
+        Sets that share ``k`` elements share one of the first ``n - k + 1`` in any common order.
+        """
+        least = -(-self.like.num * n // self.like.den)
+        if n <= self.small:
+            least = max(least, self.small + 1)
+        return 0 if least > self.like.largest_partner(n) else n - self.like.least_shared(n, least) + 1
+
+    def keys(self, values: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Keys of a set, given as ascending, evenly spread 64-bit numbers; ``seen`` counts sets by a shingle's first bits."""
+        n = len(values)
+        if not n:
+            return np.empty(0, np.uint64)
+        rarest = np.lexsort((values, seen[_bucket(values)]))[: self.n_rarest(n)]
+        found = [mix(values[rarest])]
+        if n <= self.small:
+            sums = []
             for size in self.subset_sizes(n, self.small):
-                for chosen in itertools.combinations(spread.tolist(), size):
-                    found.append((sum(chosen) + size) % 2**64)
-            found = [mix(np.array(found, np.uint64))]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
-        for c in self.classes(n):
-            n_ranges, common = self.ranges(c)
-            part = (values >> np.uint64(32)) * np.uint64(3 * n_ranges) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(3 * n_ranges + 1, dtype=np.uint64))
-            held, size = np.diff(sums[cuts]).reshape(-1, 3), np.diff(cuts).reshape(-1, 3)
-            # Two parts of a range are the range without its third one.
-            held, size = held.sum(axis=1, keepdims=True, dtype=np.uint64) - held, size.sum(axis=1, keepdims=True) - size
-            # Parts with one shingle or none say little. They count only if a set has them in so many
-            # ranges that all those it has in common could be of this kind.
-            telling = size > 1
-            if n_ranges - telling.all(axis=1).sum() >= common:
-                telling[:] = True
-            label = np.arange(3 * n_ranges, dtype=np.uint64).reshape(-1, 3) + np.uint64(c << 40)
-            found.append(mix(held ^ mix(label))[telling])
-        return np.concatenate(found) if found else np.empty(0, np.uint64)
+                for chosen in itertools.combinations(mix(values).tolist(), size):
+                    sums.append((sum(chosen) + size) % 2**64)
+            found.append(mix(np.array(sums, np.uint64) ^ np.uint64(1)))
+        return np.concatenate(found)
+
+
+def _bucket(values: np.ndarray) -> np.ndarray:
+    """The first ``SEEN_BITS`` bits of each number."""
+    return (values >> np.uint64(64 - SEEN_BITS)).astype(np.int64)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -157,14 +143,46 @@ def _fine_sketch(values: np.ndarray) -> np.ndarray:
     return _sketch(values, max(SKETCH_WORDS, 1 << (len(values) // 32).bit_length()))
 
 
+def times_seen(docs: DataFrame, like: Likeness, blocks: int = 64) -> np.ndarray:
+    """In how many rows of ``docs`` the shingles of each of 2 ** ``SEEN_BITS`` buckets occur.
+
+    This orders shingles from rare to frequent. Sharing a bucket only makes a rare one look more
+    frequent, which costs time but loses no link. The table has the same size for any corpus.
+    """
+
+    def count(batches):
+        seen = np.zeros(2**SEEN_BITS, np.int64)
+        for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
+            found = np.concatenate([np.empty(0, np.uint64), *shingle_sets(part.column("text"), like.width)])
+            seen += np.bincount(_bucket(found), minlength=2**SEEN_BITS)
+        cut = [block.tobytes() for block in np.split(seen.astype(np.uint32), blocks)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), pa.array(cut)], names=["block", "seen"])
+
+    def add_up(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, seen in zip(batch.column("block").to_pylist(), batch.column("seen")):
+                sums[block] = sums.get(block, 0) + np.frombuffer(seen.as_buffer(), np.uint32).astype(np.uint64)
+        packed = pa.array([s.tobytes() for s in sums.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), packed], names=["block", "seen"])
+
+    schema = "block int, seen binary"
+    rows = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add_up, schema).collect()
+    out = np.zeros((blocks, 2**SEEN_BITS // blocks), np.uint64)
+    for r in rows:
+        out[r.block] = np.frombuffer(r.seen, np.uint64)
+    return out.ravel()
+
+
 def signatures(docs: DataFrame, like: Likeness) -> DataFrame:
     """Per row of ``docs``: its set's size, two checksums, a short and a fine sketch and the keys it is listed under."""
+    seen = times_seen(docs, like)
 
     def run(batches):
         lists = Lists(like)
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
             sets = shingle_sets(part.column("text"), like.width)
-            keys = [lists.keys(s).view(np.int64) for s in sets]
+            keys = [lists.keys(s, seen).view(np.int64) for s in sets]
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             sketches = np.concatenate([_sketch(s) for s in sets])
@@ -193,7 +211,7 @@ def _verified(pairs: DataFrame, fine: DataFrame, docs: DataFrame, like: Likeness
     wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "similar-documents")
 
     def run(batches):
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
             sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), like.width)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -112,9 +113,25 @@ def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 64 << 20):
         yield batch.slice(start)
 
 
-def encode_with_end(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each followed by ``end_id``, and where each text starts (one more entry than texts)."""
-    ids, bounds = load_tokenizer(path).encode(texts)
+def _in_parts(text: str, size: int) -> list[str]:
+    """``text`` cut at white space into parts of about ``size`` characters; a longer word stays whole."""
+    cuts = [0]
+    while (space := re.compile("[ \t-\r]").search(text, cuts[-1] + size)) is not None:
+        cuts.append(space.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
+def encode_with_end(texts: pa.Array, path: str, end_id: int, max_chars: int = 2 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each followed by ``end_id``, and where each text starts (one more entry than texts).
+
+    A single text of more than ``max_chars`` is encoded part by part, which bounds memory.
+    """
+    tokenizer = load_tokenizer(path)
+    if len(texts) == 1 and len(text := texts[0].as_py() or "") > max_chars:
+        ids = np.concatenate([tokenizer.encode(pa.array([part]))[0] for part in _in_parts(text, max_chars)])
+        bounds = np.array([0, len(ids)])
+    else:
+        ids, bounds = tokenizer.encode(texts)
     n = len(bounds) - 1
     out = np.full(len(ids) + n, end_id, np.uint32)
     held = np.ones(len(out), bool)

@@ -9,7 +9,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cirrus.llm.similarity import Likeness, Lists, keep_one_of_each, similar_documents, similar_groups
+from cirrus.llm import similarity
+from cirrus.llm.similarity import SEEN_BITS, Likeness, Lists, keep_one_of_each, similar_documents, similar_groups
+from cirrus.llm.tables import materialize
 
 
 def shingles(text, width):
@@ -82,14 +84,32 @@ def test_edited_copies_equal_all_pairs(spark):
 @pytest.mark.parametrize("like", [Likeness(4, 85), Likeness(5, 80), Likeness(5, 50)])
 def test_similar_sets_share_a_key(like):
     rng = np.random.default_rng(10)
-    lists = Lists(like)
+    lists, seen = Lists(like), rng.integers(0, 5, 2**SEEN_BITS)
     for _ in range(3000):
         n = int(rng.integers(1, 150))
         a = np.unique(rng.integers(0, 2**64, n, np.uint64))
         m = int(rng.integers(-(-like.num * n // like.den), like.largest_partner(n) + 1))
         shared = min(like.least_shared(n, m), n, m)
         b = np.concatenate([rng.permutation(a)[:shared], rng.integers(0, 2**64, m - shared, np.uint64)])
-        assert np.isin(lists.keys(a), lists.keys(np.sort(b))).any(), (n, m, shared)
+        assert np.isin(lists.keys(a, seen), lists.keys(np.sort(b), seen)).any(), (n, m, shared)
+
+
+def test_common_passage_makes_no_pairs(spark, monkeypatch):
+    """Texts that share most of their words, but not enough to be similar, do not meet in lists."""
+    rng, made = random.Random(6), []
+    passage = " ".join(f"p{i}" for i in range(150))
+
+    def counted(table, purpose):
+        table = materialize(table, purpose)
+        if purpose == "similar-pairs":
+            made.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    texts = [f"{passage} {' '.join(f'w{rng.randrange(10**9)}' for _ in range(80))}" for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.doc_id == r.component_id for r in similar_groups(docs).collect())
+    assert sum(made) < len(texts)
 
 
 def test_repeated_and_empty_tables(spark):

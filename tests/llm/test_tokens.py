@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from cirrus.llm.packing import deal, fit, pack, packed_pieces
 from cirrus.llm.token_counts import END, PieceCounter, count_pieces
 from cirrus.llm.token_files import pack_bits, read_documents, token_file_digests, unpack_bits, write_blocks
-from cirrus.llm.tokens import load_tokenizer, tokenizer_path
+from cirrus.llm.tokens import encode_with_end, load_tokenizer, tokenizer_path
 
 ODD = [None, "", " ", "a\x85b c", "it's DON'T we'll 'tis,,, a.b,c!!", "<|endoftext|> x<|startoftext|>y", "é É ́",
        "ΑΣ Σ", "İI", "ß ẞ Å K", "１２3 4", "a" * 5000, "x'", "'", "''s", "ñ!!", "\x00 \x01a", "word***", "À½ª", "日本語 テスト",
@@ -107,6 +107,14 @@ def test_packing_of_odd_rows(spark, odd_docs):
     assert pack(odd_docs.limit(0), tokenizer_path(), 1).count() == 0
 
 
+def test_long_texts_in_parts(plain):
+    words = ["Word", "don't", "É,", "x" * 40, "\U0001f600", "1,000"]
+    text = "".join(random.Random(3).choice(words) + " \n\t"[i % 3] * (1 + i % 2) for i in range(3000))
+    for one in (text, text.strip(), "y" * 500, f" {'y' * 500} z"):
+        ids, bounds = encode_with_end(pa.array([one]), tokenizer_path(), 1, max_chars=100)
+        assert ids.tolist() == ids_of(plain, one, 1) and bounds.tolist() == [0, len(ids)]
+
+
 def test_dealing_is_even():
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 100, 500)
