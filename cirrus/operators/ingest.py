@@ -49,7 +49,12 @@ def decode_payloads(df: DataFrame, body: str = "body", out: str = "message") ->
 
 
 def token_array(message: Column, mapping: tuple[tuple[str, str], ...] = schemas.FIELD_MAP) -> Column:
-    """Tokens of a decoded message, left to right, as structs.
+    """Tokens of a decoded message, left to right, as structs (see :func:`split_tokens`)."""
+    return split_tokens(F.split(message, ",", -1), mapping)
+
+
+def split_tokens(texts: Column, mapping: tuple[tuple[str, str], ...] = schemas.FIELD_MAP) -> Column:
+    """The parts between a message's commas as structs.
 
     Each struct holds ``pos`` (from 1), ``ok`` (exactly one ``=``), ``key`` and
     ``value`` (raw text around the ``=``, NULL unless ``ok``), ``column``
@@ -74,7 +79,7 @@ def token_array(message: Column, mapping: tuple[tuple[str, str], ...] = schemas.
     def normalise(t: Column) -> Column:
         return t.withField("norm", F.when(t["column"].isNotNull(), normalized_literal(t["value"])))
 
-    return F.transform(F.transform(F.split(message, ",", -1), one), normalise)
+    return F.transform(F.transform(texts, one), normalise)
 
 
 def parse_pairs(df: DataFrame, message: str = "message", out: str = "tokens",

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession, functions as F
 from cirrus import schemas
 from cirrus.operators.ingest import accepted_rows, rejected_rows
 from cirrus.plans.images import asset_store_history
-from cirrus.plans.posts import accepted_observations, ingest_logger_posts
+from cirrus.plans.posts import accepted_observations, ingest_logger_posts, salvage_rejected_messages
 from cirrus.plans.records import decode_poll_responses
 from cirrus.plans.tables import route_to_sink_tables
 from cirrus.session import materialize
@@ -21,6 +21,11 @@ def land_observations(spark: SparkSession, base_dir: str, folder: str) -> None:
     append_new(rejected_rows(ingested), f"{folder}/quarantine", ["payload_id"])
 
 
+def land_salvaged(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """What could be recovered from rejected messages to ``salvaged``, apart from the accepted observations."""
+    append_new(salvage_rejected_messages(spark, base_dir), f"{folder}/salvaged", ["payload_id"])
+
+
 def land_routed_observations(spark: SparkSession, base_dir: str, folder: str) -> None:
     """Accepted messages to ``routed``, partitioned by target table, without the values that table has no column for."""
     routes = route_to_sink_tables(spark, base_dir).select("payload_id", "sink_table", "dropped_columns")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cirrus.functions.timecols import seconds_between, utc_day, utc_hour
 from cirrus.operators import ingest as ing
 from cirrus.operators.dedup import distinct_by
+from cirrus.operators.salvage import salvage
 from cirrus.operators.series import bucket_prefix_max
 from cirrus.sources.tables import read_table
 
@@ -30,6 +31,11 @@ def accepted_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ing.accepted_rows(ingest_logger_posts(spark, base_dir))
 
 
+def salvage_rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sound measurements of rejected messages, one row per message that has any."""
+    return salvage(distinct_posts(spark, base_dir))
+
+
 def post_tokens_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every token of every decodable message, in order, with its mapped column."""
     return ing.post_tokens(distinct_posts(spark, base_dir))
