@@ -3,7 +3,7 @@
 Each task fetches the URLs of its partition through a transport: the
 default uses ``urllib`` with a timeout; tests pass a fake transport. The
 number of partitions bounds concurrency (tasks) and each task fetches
-sequentially. Hosts outside the allow-list are never contacted, since the
+sequentially; the URLs of one host are dealt to a limited number of tasks. Hosts outside the allow-list are never contacted, since the
 URLs come from untrusted pages. Task retries repeat requests, so callers
 persist or write the result before using it twice.
 """
@@ -19,6 +19,8 @@ from urllib.request import HTTPRedirectHandler, Request, build_opener
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from cirrus.functions.text import url_host
+
 FETCH_SCHEMA = "url string, host string, status int, content binary, error string"
 
 Transport = Callable[[str, float], tuple[int | None, bytes | None, str | None]]
@@ -85,6 +87,7 @@ def fetch_urls(
     timeout: float = 10.0,
     concurrency: int = 8,
     url_col: str = "url",
+    per_host: int = 8,
 ) -> DataFrame:
     """Fetch the distinct URLs of ``links``; one output row per URL.
 
@@ -92,7 +95,8 @@ def fetch_urls(
     ``allow_hosts``, or a text that is no web address, gets error
     ``host_not_allowed`` and no request; a connection failure gets a NULL status
     and the exception name. Only replies below 300 have content. ``concurrency``
-    is the number of tasks, each of which fetches one URL at a time.
+    is the number of tasks, each of which fetches one URL at a time; at most ``per_host``
+    of them contact the same host.
     """
     allowed = frozenset(h.lower() for h in allow_hosts)
     send = transport or http_transport(allowed)
@@ -110,4 +114,5 @@ def fetch_urls(
             yield pd.DataFrame(out, columns=["url", "host", "status", "content", "error"])
 
     urls = links.select(F.col(url_col).alias("url")).filter(F.col("url").isNotNull()).distinct()
-    return urls.repartition(concurrency, "url").mapInPandas(run, FETCH_SCHEMA)
+    share = F.pmod(F.xxhash64("url"), F.lit(per_host))
+    return urls.repartition(concurrency, url_host(F.col("url")), share).mapInPandas(run, FETCH_SCHEMA)
