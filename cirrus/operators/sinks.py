@@ -3,12 +3,38 @@ their station's table, merges keyed by payload_id and day-partition replacement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cirrus import schemas
 from cirrus.functions.timecols import utc_day
 
 
+# Spark types of the database types in column catalogues.
+SPARK_TYPES = {
+    "bigint": "bigint",
+    "double precision": "double",
+    "real": "float",
+    "text": "string",
+    "timestamp with time zone": "timestamp",
+    "timestamp without time zone": "timestamp_ntz",
+}
+
+
+def sink_value(column: str, data_type: str, present: list[str]) -> Column:
+    """A target table's ``column`` in its catalogued type, null if it is not among the ``present`` ones.
+
+    Times without a zone are in UTC, whatever the session's zone.
+    """
+    spark_type = SPARK_TYPES.get(data_type, "string")
+    if column not in present:
+        value = F.lit(None)
+    elif spark_type == "timestamp_ntz":
+        value = F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(`{column}`))")
+    else:
+        value = F.col(column)
+    return value.cast(spark_type).alias(column)
+
+
 def schema_check(catalogue: DataFrame, expected: tuple[tuple[str, str], ...] = schemas.SINK_TYPES) -> DataFrame:
     """Compare each table's catalogued columns with the expected observation columns.
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import SparkSession, functions as F
 
 from cirrus import schemas
 from cirrus.operators.ingest import accepted_rows, rejected_rows
+from cirrus.operators.sinks import sink_value
+from cirrus.plans.history import merged_observation_history
 from cirrus.plans.images import asset_store_history
+from cirrus.plans.observations import quality_controlled_observations
 from cirrus.plans.posts import accepted_observations, ingest_logger_posts, salvage_rejected_messages
 from cirrus.plans.records import decode_poll_responses
-from cirrus.plans.tables import route_to_sink_tables
+from cirrus.plans.tables import reingested_days
 from cirrus.session import materialize
-from cirrus.sinks.tables import append_new, merge_observations
+from cirrus.sinks.tables import append_new, merge_observations, replace_observation_days
+from cirrus.sources.tables import read_table
 
 
 def land_observations(spark: SparkSession, base_dir: str, folder: str) -> None:
@@ -27,14 +33,33 @@ def land_salvaged(spark: SparkSession, base_dir: str, folder: str) -> None:
 
 
 def land_routed_observations(spark: SparkSession, base_dir: str, folder: str) -> None:
-    """Accepted messages to ``routed``, partitioned by target table, without the values that table has no column for."""
-    routes = route_to_sink_tables(spark, base_dir).select("payload_id", "sink_table", "dropped_columns")
-    rows = accepted_observations(spark, base_dir).join(routes, "payload_id")
-    dropped = F.coalesce("dropped_columns", F.array().cast("array<string>"))
-    columns = [
-        c if c == "payload_id" else F.when(~F.array_contains(dropped, c), F.col(c)).alias(c) for c in schemas.OBSERVATION_COLUMNS
-    ]
-    append_new(rows.select(*columns, "sink_table"), f"{folder}/routed", ["payload_id"], ("sink_table",))
+    """Accepted messages to one table per target, ``routed/<table>``, and those without a known station to ``unrouted``.
+
+    A target's table has the columns of its catalogue, in that order and type; those that
+    observations do not have are null.
+    """
+    targets = read_table(spark, base_dir, "stations").select("station_id", "sink_table")
+    rows = materialize(accepted_observations(spark, base_dir).join(targets, "station_id", "left"), "routed-observations")
+    tables = defaultdict(list)
+    # The catalogue lists a few tables' columns.
+    for c in read_table(spark, base_dir, "sink_columns").distinct().orderBy("table_name", "ordinal_position").collect():
+        tables[c.table_name].append(sink_value(c.column_name, c.data_type, rows.columns))
+    for name, columns in tables.items():
+        append_new(rows.filter(F.col("sink_table") == name).select(*columns), f"{folder}/routed/{name}", ["payload_id"])
+    unknown = rows.filter(~F.coalesce(F.col("sink_table").isin(list(tables)), F.lit(False)))
+    append_new(unknown.select(*schemas.OBSERVATION_COLUMNS), f"{folder}/unrouted", ["payload_id"])
+
+
+def reprocess_days(spark: SparkSession, base_dir: str, folder: str, first: str, last: str) -> None:
+    """Ingest the messages of the UTC days ``first`` to ``last`` again and replace these days of ``observations``."""
+    fresh = materialize(reingested_days(spark, base_dir, first, last), "reingested-days")
+    replace_observation_days(spark, fresh, f"{folder}/observations", first, last)
+
+
+def land_histories(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """The cleaned observations to ``cleaned`` and the history of both ingest paths to ``history``, written anew each time."""
+    quality_controlled_observations(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/cleaned")
+    merged_observation_history(spark, base_dir).write.mode("overwrite").parquet(f"{folder}/history")
 
 
 def land_records(spark: SparkSession, base_dir: str, folder: str) -> None:

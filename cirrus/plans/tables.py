@@ -36,18 +36,19 @@ def observation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.merge_new(target, source, "payload_id")
 
 
-def reprocess_day_partitions(
-    spark: SparkSession, base_dir: str, first: str = REPROCESS_FIRST, last: str = REPROCESS_LAST
-) -> DataFrame:
-    """The observation table with the days ``first``..``last`` re-ingested from the landed messages.
-
-    Only messages that arrived on these days (UTC) are read and parsed.
-    """
-    table = read_table(spark, base_dir, "landed_obs")
+def reingested_days(spark: SparkSession, base_dir: str, first: str, last: str) -> DataFrame:
+    """Observation rows of the messages that arrived on the UTC days ``first`` to ``last``; only these are read and parsed."""
     start, end = (dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (first, last))
     arrived = F.col("received_at")
     posts = read_table(spark, base_dir, "logger_posts").filter(
         (arrived >= F.lit(start)) & (arrived < F.lit(end + dt.timedelta(days=1)))
     )
-    fresh = accepted_rows(ingest_posts(distinct_by(posts, "payload_id")))
-    return sinks.replace_days(table, fresh, first, last)
+    return accepted_rows(ingest_posts(distinct_by(posts, "payload_id")))
+
+
+def reprocess_day_partitions(
+    spark: SparkSession, base_dir: str, first: str = REPROCESS_FIRST, last: str = REPROCESS_LAST
+) -> DataFrame:
+    """The observation table with the days ``first``..``last`` re-ingested from the landed messages."""
+    table = read_table(spark, base_dir, "landed_obs")
+    return sinks.replace_days(table, reingested_days(spark, base_dir, first, last), first, last)

@@ -148,6 +148,27 @@ STATION_HISTORY = T.StructType(
     ]
 )
 
+# The same readings polled and pushed. ``record_time`` is the logger's own local clock.
+_SHARED_MEASURES = [T.StructField(c, T.DoubleType()) for c in ("temperature", "humidity", "atmospheric_pressure")]
+DUAL_POLLS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("record_time", T.TimestampNTZType()),
+        T.StructField("no", T.LongType()),
+        *_SHARED_MEASURES,
+    ]
+)
+DUAL_PUSHES = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("timestamp_utc", T.TimestampType()),
+        *_SHARED_MEASURES,
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "logger_posts": LOGGER_POSTS,
     "poll_responses": POLL_RESPONSES,
@@ -157,6 +178,8 @@ TABLES: dict[str, T.StructType] = {
     "index_pages": INDEX_PAGES,
     "image_replies": IMAGE_REPLIES,
     "station_history": STATION_HISTORY,
+    "dual_polls": DUAL_POLLS,
+    "dual_pushes": DUAL_PUSHES,
 }
 
 # Image selection rules of the harvest: page kind, rank in fetch order, the

@@ -11,6 +11,7 @@ import pytest
 
 from cirrus import schemas
 from cirrus.plans import history, images, landing, observations, posts, records, tables
+from cirrus.sinks.tables import append_observations, read_observations
 
 MEASURES = [column for _, column in schemas.FIELD_MAP]
 
@@ -28,14 +29,42 @@ def test_landed_tables_hold_each_row_once(spark, data_root, workdir, folder):
     ingested = posts.ingest_logger_posts(spark, base).select("payload_id", "station_id", "status", "error_code").collect()
     assert written("observations", "payload_id", "station_id") == Counter((r[0], r[1]) for r in ingested if r.status == "ok")
     assert written("quarantine", "payload_id", "error_code") == Counter((r[0], r[3]) for r in ingested if r.status == "error")
-    routes = tables.route_to_sink_tables(spark, base).select("payload_id", "sink_table").collect()
-    assert written("routed", "payload_id", "sink_table") == Counter(map(tuple, routes))
+    catalogue = defaultdict(dict)
+    for c in spark.read.parquet(f"{base}/sink_columns.parquet").orderBy("ordinal_position").collect():
+        catalogue[c.table_name][c.column_name] = c.data_type
+    routes = tables.route_to_sink_tables(spark, base).collect()
+    for name, columns in catalogue.items():
+        target = spark.read.parquet(f"{workdir}/routed/{name}")
+        assert target.columns == list(columns)
+        kept = {r.payload_id: sum(r[m] is not None for m in MEASURES if m in columns) for r in target.collect()}
+        assert kept == {r.payload_id: r.n_written for r in routes if r.sink_table == name} and target.count() == len(kept)
+    assert written("unrouted", "payload_id") == Counter((r.payload_id,) for r in routes if r.sink_table is None)
     decoded = records.decode_poll_responses(spark, base).select("response_id", "status", "no").collect()
     assert written("records", "response_id", "status", "no") == Counter(map(tuple, decoded))
     stored = images.asset_store_history(spark, base).select("page_id", "pos", "content").collect()
     assert written("images", "page_id", "pos", "content") == Counter(map(tuple, stored))
 
 
+def test_days_are_replaced_in_the_written_table(spark, data_root, workdir):
+    base = f"{data_root}/sf0.001"
+    landed = observations.landed(spark, base)
+    append_observations(landed, f"{workdir}/observations")
+    first, last = tables.REPROCESS_FIRST, tables.REPROCESS_LAST
+    for _ in range(2):
+        landing.reprocess_days(spark, base, workdir, first, last)
+        got = read_observations(spark, f"{workdir}/observations").select("payload_id", "timestamp_utc").collect()
+        want = tables.reprocess_day_partitions(spark, base, first, last).select("payload_id", "timestamp_utc").distinct().collect()
+        assert Counter(got) == Counter(want)
+
+
+def test_histories_are_written_whole(spark, data_root, workdir):
+    base = f"{data_root}/sf0.001"
+    for _ in range(2):
+        landing.land_histories(spark, base, workdir)
+    for name, job in (("cleaned", observations.quality_controlled_observations), ("history", history.merged_observation_history)):
+        assert spark.read.parquet(f"{workdir}/{name}").count() == job(spark, base).count() > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quality_controlled_observations(spark, data_root, folder):
     base = f"{data_root}/{folder}"
