@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cirrus.llm.tables import read_corpus
 from cirrus.llm.tokens import encode_with_end, slices, tokenizer_path
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
