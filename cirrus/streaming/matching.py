@@ -89,7 +89,7 @@ def match_stream(
 
 def read_matches(spark: SparkSession, root: str) -> DataFrame:
     """All pairs so far, and the readings of either path that have none."""
-    pairs = spark.read.schema(PAIRS).parquet(os.path.join(root, "pairs"))
+    pairs = spark.read.schema(PAIRS).parquet(os.path.join(root, "pairs")).drop(BATCH)
     readings = _readings(spark, root)
 
     def alone(path: str, key: str, at: str) -> DataFrame:

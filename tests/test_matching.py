@@ -46,7 +46,8 @@ def rows_of(df):
 def test_whole_tables(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     want = expected(*(read_table(spark, base, name).collect() for name in ("dual_polls", "dual_pushes")))
-    assert rows_of(stream_match_ingest_paths(spark, base)) == want
+    got = stream_match_ingest_paths(spark, base)
+    assert rows_of(got) == want and len(got.columns) == 6
     assert len({bool(k[1]) + 2 * bool(k[2]) for k in want}) == 3
 
 
