@@ -67,6 +67,58 @@ def neighbour_links(stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
     ).select("a", "b")
 
 
+def grid_points_near(stations: DataFrame, radius_km: float, per_degree: int) -> DataFrame:
+    """Per station, the grid points at most ``radius_km`` away, as an array ``points`` of place and distance.
+
+    The grid has ``per_degree`` points per degree both ways. Longitudes run from -180 up to
+    but not including 180; each pole is one point, at longitude 0. Stations without a place are left out.
+    """
+    reach = radius_km / EARTH_RADIUS_KM
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    north, south = lat + reach, lat - reach
+    # Widest difference in longitude within reach; a circle around a pole spans all longitudes.
+    wide = F.when((north >= math.pi / 2) | (south <= -math.pi / 2), F.lit(math.pi)).otherwise(
+        F.asin(F.least(F.lit(1.0), F.lit(math.sin(reach)) / F.cos(lat)))
+    )
+
+    def steps(low: Column, high: Column, least: int, most: int) -> Column:
+        first = F.greatest(F.floor(F.degrees(low) * per_degree), F.lit(least))
+        return F.sequence(first, F.least(F.ceil(F.degrees(high) * per_degree), F.lit(most)))
+
+    turn, pole = 360 * per_degree, 90 * per_degree
+    rows = (
+        stations.filter("latitude between -90 and 90 and longitude between -180 and 180")
+        .select("station_id", "latitude", "longitude", F.explode(steps(south, north, -pole, pole)).alias("y"), wide.alias("wide"))
+        .select("station_id", "latitude", "longitude", "y", F.explode(steps(lon - F.col("wide"), lon + F.col("wide"), -turn, turn)).alias("x"))
+        .withColumn("x", F.when(F.abs("y") == pole, 0).otherwise(F.pmod(F.col("x") + turn // 2, F.lit(turn)) - turn // 2))
+        .distinct()
+    )
+    place = F.struct((F.col("y") / per_degree).alias("latitude"), (F.col("x") / per_degree).alias("longitude"))
+    away = haversine_km(F.col("latitude"), F.col("longitude"), F.col("y") / per_degree, F.col("x") / per_degree)
+    near = rows.select("station_id", place.alias("place"), away.alias("km")).filter(F.col("km") <= radius_km)
+    return near.groupBy("station_id").agg(F.collect_list(F.struct("place", "km")).alias("points"))
+
+
+def temperature_grid(hourly: DataFrame, stations: DataFrame, radius_km: float = 100.0, per_degree: int = 2) -> DataFrame:
+    """Hourly maps of the station means ``y``: every grid point with a station within ``radius_km``.
+
+    A point's temperature is the mean of its stations weighted by 1 / distance squared, where
+    less than a metre counts as a metre. Hours are brought together before they are spread
+    over the grid, so only station means are shuffled, not the points made from them.
+    """
+    near = grid_points_near(stations, radius_km, per_degree)
+    points = (
+        hourly.repartition("window_start")
+        .join(near, "station_id")
+        .select("window_start", "y", F.inline("points"))
+        .select("window_start", "y", "place", (1 / F.pow(F.greatest("km", F.lit(0.001)), 2)).alias("weight"))
+    )
+    # Rounding must not carry the mean past the values it is made of.
+    mean = F.greatest(F.min("y"), F.least(F.max("y"), F.sum(F.col("y") * F.col("weight")) / F.sum("weight")))
+    maps = points.groupBy("window_start", "place").agg(mean.alias("temperature"), F.count("*").cast("int").alias("n_stations"))
+    return maps.select("window_start", "place.latitude", "place.longitude", "temperature", "n_stations")
+
+
 def proximity_groups(spark: SparkSession, stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """Groups of stations chained by links of at most ``radius_km``; id = smallest member."""
     nodes = stations.select(F.col("station_id").alias("node")).distinct()

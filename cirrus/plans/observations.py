@@ -202,6 +202,12 @@ def spatial_outlier_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial.neighbour_median_outliers(hourly, groups, 5.0)
 
 
+def hourly_temperature_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly temperatures on a half-degree grid, from the stations within 100 km of each point."""
+    readings = distinct_by(read_table(spark, base_dir, "station_history"), "reading_id")
+    return spatial.temperature_grid(models.hourly_temperature(readings), read_table(spark, base_dir, "stations"))
+
+
 def sampled_daily_means(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Daily mean temperature per station estimated from a 1% sample of readings.
 

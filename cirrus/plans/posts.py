@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cirrus.functions.timecols import seconds_between, utc_day, utc_hour
 from cirrus.operators import ingest as ing
 from cirrus.operators.dedup import distinct_by
+from cirrus.operators.renames import propose_columns
 from cirrus.operators.salvage import salvage
 from cirrus.operators.series import bucket_prefix_max
 from cirrus.sources.tables import read_table
@@ -55,6 +56,11 @@ def unknown_key_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def renamed_sensor_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The observation column each unknown key most likely belongs to, judging by its values."""
+    return propose_columns(distinct_posts(spark, base_dir))
+
+
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per station, UTC day and error code, with their share of the day."""
     posts = distinct_posts(spark, base_dir)

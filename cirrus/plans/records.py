@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cirrus.functions.timecols import seconds_between, wall_clock_as_utc
-from cirrus.operators import records as rec
-from cirrus.operators import series
+from cirrus.operators import clocks, records as rec, series
 from cirrus.operators.dedup import distinct_by
 from cirrus.sources.tables import read_table
 
@@ -130,6 +129,13 @@ def record_observation_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def logger_clock_correction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The true UTC time of every polled record, although loggers' clocks are off, drift and get set."""
+    polls = distinct_by(read_table(spark, base_dir, "dual_polls"), "response_id")
+    pushes = distinct_by(read_table(spark, base_dir, "dual_pushes"), "payload_id")
+    return clocks.true_times(polls, pushes, read_table(spark, base_dir, "stations"))
+
+
 def poll_push_agreement(spark: SparkSession, base_dir: str, max_offset_seconds: float = 60.0) -> DataFrame:
     """Per station, how closely polled records agree with the nearest pushed observation.
 
