@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cirrus.functions.meteo import is_finite
+from cirrus.functions.meteo import finite_or_null
 from cirrus.functions.numbers import parse_float
 from cirrus.functions.text import py_strip, utf8_or_null
 from cirrus.operators.ingest import post_tokens
@@ -31,6 +31,12 @@ def _known_keys(body: Column) -> Column:
     )
 
 
+def _finite_number(text: Column) -> Column:
+    """The finite number a value denotes, else null. Plain decimals, nearly all values, skip the full grammar."""
+    other = F.transform(F.array(parse_float(text)), finite_or_null)[0]
+    return F.when(text.rlike(r"^-?[0-9]{1,15}(\.[0-9]{1,15})?$"), text.cast("double")).otherwise(other)
+
+
 def greatest_share_gap(a: Column, b: Column) -> Column:
     """How far two distributions differ at most in their share of values up to any number.
 
@@ -62,12 +68,10 @@ def propose_columns(posts: DataFrame, min_values: int = 20, max_shared: float =
     """
     tokens = post_tokens(posts.select("payload_id", "body", _known_keys(F.col("body")).alias("known")), keep=("known",)).filter("token_ok")
     ranks = F.array(*[F.lit((i + 0.5) / RANKS) for i in range(RANKS)])
-    number = parse_float(F.col("raw_value"))
     values = (
-        tokens.select("raw_key", "column_name", number.alias("number"))
-        .filter(is_finite(F.col("number")))
+        tokens.select("raw_key", "column_name", _finite_number(F.col("raw_value")).alias("number"))
         .groupBy("raw_key", "column_name")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("number", ranks, F.lit(SKETCH_ACCURACY)).alias("quantiles"))
+        .agg(F.count("number").alias("n_values"), F.percentile_approx("number", ranks, F.lit(SKETCH_ACCURACY)).alias("quantiles"))
     )
     # A key repeated inside one message counts that message once.
     per_message = tokens.filter("column_name is null").groupBy("raw_key", "payload_id").agg(F.first("known").alias("known"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from cirrus import schemas
 from cirrus.functions.meteo import dewpoint, is_finite
 from cirrus.functions.timecols import utc_day
-from cirrus.operators import climate, models, quality, sequences, spatial
+from cirrus.operators import climate, gaps, models, quality, sequences, spatial
 from cirrus.operators.dedup import distinct_by
 from cirrus.session import materialize
 from cirrus.sources.tables import read_table
@@ -202,6 +202,12 @@ def spatial_outlier_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial.neighbour_median_outliers(hourly, groups, 5.0)
 
 
+def complete_climate_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly mean temperatures per station without holes; hours lost to outages are estimated."""
+    readings = distinct_by(read_table(spark, base_dir, "station_history"), "reading_id")
+    return gaps.complete_hours(models.hourly_temperature(readings))
+
+
 def hourly_temperature_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly temperatures on a half-degree grid, from the stations within 100 km of each point."""
     readings = distinct_by(read_table(spark, base_dir, "station_history"), "reading_id")
