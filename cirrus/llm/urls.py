@@ -15,6 +15,7 @@ from cirrus.llm.tables import broadcast_up_to, materialize
 
 URLS_PER_WORD = 4
 BITS_PER_URL = 4
+SIGNS = "#*$%"
 TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
 
 
@@ -54,6 +55,16 @@ def canonical(url: Column) -> Column:
     return F.when(host != "", page)
 
 
+def junk_page_urls(pages: DataFrame, min_share: float = 0.05, url: str = "url", html: str = "html") -> DataFrame:
+    """URLs to block, from pages fetched earlier: those whose source consists of ``SIGNS`` to at least ``min_share``.
+
+    Such pages hold garbled or padded text. Pages without a source are not listed.
+    """
+    source = F.col(html)
+    n_signs = F.length(source) - F.length(F.translate(source, SIGNS, ""))
+    return pages.filter((F.length(source) > 0) & (n_signs >= F.lit(min_share) * F.length(source))).select(F.col(url).alias("url"))
+
+
 def _word(url: Column, n_words: int) -> Column:
     return F.pmod(F.xxhash64(url), F.lit(n_words))
 

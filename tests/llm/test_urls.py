@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cirrus.llm.urls import Rule, judge_urls
+from cirrus.llm.urls import Rule, judge_urls, junk_page_urls
 
 RULES = [Rule("allow", "org"), Rule("block", "example.org", "/a/"), Rule("allow", "www.example.org", "/a/")]
 
@@ -53,3 +53,10 @@ def test_large_list_is_exact_with_and_without_broadcast(spark, limit):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(none, none.select("url"), RULES).count() == 0
+
+
+def test_urls_of_garbled_pages(spark):
+    # Made-up page sources, some of them deliberately garbled.
+    sources = [None, "", "plain text", "##", "a" * 95 + "*$%#*", "a" * 96 + "*$%#"]
+    pages = spark.createDataFrame([(f"http://a.net/{i}", s) for i, s in enumerate(sources)], "url string, html string")
+    assert [r.url for r in junk_page_urls(pages).collect()] == ["http://a.net/3", "http://a.net/4"]
