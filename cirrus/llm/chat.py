@@ -104,8 +104,10 @@ def chat_windows(
     turns = _numbered(turns.withColumn("tokens", count.cast("long")))
     room = F.lit(budget - history_tokens) - F.coalesce("system.tokens", F.lit(0))
     room = F.greatest(room, F.lit(max(1, budget // 2 - history_tokens)))
-    span = F.floor(F.col("at") / room)
-    crosses = F.floor((F.col("at") + F.col("tokens") - 1) / room) > span
+    # The first window has no history and holds its system turn already, so it takes the whole budget.
+    saved = F.lit(budget) - room
+    span = F.floor(F.greatest(F.col("at") - saved, F.lit(0)) / room)
+    crosses = F.floor(F.greatest(F.col("at") + F.col("tokens") - 1 - saved, F.lit(0)) / room) > span
     turns = turns.withColumn("span", 2 * span + crosses.cast("long"))
 
     # A turn is history for a span that starts within the next few turns. Blocks end
