@@ -174,16 +174,17 @@ def drop_resends(obs: DataFrame, window_seconds: int = 60, measures: tuple[str,
 
     Rows with the same station and identical measures (NULL equals NULL,
     NaN equals NaN) form a group; ordered by time then id, a row within
-    ``window_seconds`` of the previous row of its group is dropped. The group
-    key includes the measure values, so busy stations still spread over many
-    partitions.
+    ``window_seconds`` of the previous row of its group is dropped. Groups are
+    split by day, so a station that sends the same values for months still spreads
+    over many partitions.
     """
     from cirrus.schemas import MEASURES
 
     cols = list(measures or MEASURES)
     # Null-safe, NaN-equal grouping: Spark normalises NaN and -0.0 in keys.
-    w = Window.partitionBy("station_id", *cols).orderBy("timestamp_utc", "payload_id")
+    w = Window.partitionBy("station_id", *cols, series.DAY_COLUMN).orderBy("timestamp_utc", "payload_id")
     prev_ts = F.lag("timestamp_utc").over(w)
-    flagged = obs.withColumn("__prev", prev_ts)
+    rows = series.with_lookback_context(obs, ["station_id", *cols], "timestamp_utc", window_seconds)
+    flagged = rows.withColumn("__prev", prev_ts)
     keep = F.col("__prev").isNull() | (seconds_between(F.col("timestamp_utc"), F.col("__prev")) > window_seconds)
-    return flagged.filter(keep).drop("__prev")
+    return flagged.filter(~F.col("__ctx") & keep).select(*obs.columns)

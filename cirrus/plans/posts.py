@@ -13,7 +13,7 @@ from cirrus.operators import ingest as ing
 from cirrus.operators.dedup import distinct_by
 from cirrus.operators.renames import propose_columns
 from cirrus.operators.salvage import salvage
-from cirrus.operators.series import bucket_prefix_max
+from cirrus.operators.series import DAY_COLUMN, bucket_prefix_max, with_lookback_context
 from cirrus.sources.tables import read_table
 
 
@@ -124,20 +124,23 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 def resend_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages sent again: same station and body bytes within 60 s of an earlier copy.
 
-    Copies share (station_id, body), so the window partitions on both: the
-    body hash spreads a busy station over many tasks.
+    Copies are ordered within (station, body digest, day), with the last minute of the
+    day before at hand, so a body that repeats for months spreads over many tasks.
     """
-    posts = distinct_posts(spark, base_dir).filter(F.col("station_id").isNotNull())
-    w = Window.partitionBy("station_id", "body").orderBy("received_at", "payload_id")
-    prev = posts.select(
+    posts = distinct_posts(spark, base_dir).filter(F.col("station_id").isNotNull()).select(
+        "payload_id", "station_id", "received_at", F.sha2("body", 256).alias("digest")
+    )
+    w = Window.partitionBy("station_id", "digest", DAY_COLUMN).orderBy("received_at", "payload_id")
+    prev = with_lookback_context(posts, ["station_id", "digest"], "received_at", 60).select(
         "payload_id",
         "station_id",
         "received_at",
+        "__ctx",
         F.lag("payload_id").over(w).alias("original_payload_id"),
         F.lag("received_at").over(w).alias("prev_at"),
     )
     gap = seconds_between(F.col("received_at"), F.col("prev_at"))
-    return prev.filter(F.col("prev_at").isNotNull() & (gap <= 60)).select(
+    return prev.filter(~F.col("__ctx") & F.col("prev_at").isNotNull() & (gap <= 60)).select(
         "payload_id", "station_id", "original_payload_id", gap.alias("seconds_after")
     )
 

@@ -4,8 +4,15 @@ Every job reads its table as a stream, keeps its progress in a checkpoint
 under the shared checkpoint folder and writes with ``foreachBatch``. Each
 micro-batch writes into its own ``batch_id=<n>`` folder with overwrite, so
 a batch replayed after a failure replaces its own output and never doubles
-it. Tables that change as late data arrives are kept as an update log; the
-current table is the latest update per key.
+it. Tables that change as late data arrives are kept as a log below ``<root>/log``
+and worked out when they are read.
+
+Jobs that must know every id seen so far keep those ids in RocksDB, on the executors'
+disks. Resends and gaps need no streaming state at all: each micro-batch logs the first and
+last time of every time slot, and such rows merge in any order.
+
+Every job runs until its table is consumed, or, without ``available_now``, every 10 seconds
+until it is stopped.
 
 The ``(spark, base_dir)`` functions run a job until the whole table is
 consumed and return the resulting table, which equals the batch job's
@@ -16,21 +23,40 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cirrus import schemas
 from cirrus.functions.meteo import non_nan
-from cirrus.functions.timecols import utc_day, utc_hour
+from cirrus.functions.timecols import MICROS_PER_SECOND, utc_day, utc_hour
 from cirrus.operators import ingest as ing
 from cirrus.operators import records as rec
+from cirrus.operators.sequences import reporting_gaps
 from cirrus.session import scratch_dir
 from cirrus.sources.tables import read_stream
 
 BATCH = "batch_id"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(stream: DataFrame, write, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    """Start ``stream`` with its state in RocksDB, unless the session names a state store.
+
+    A query copies the session's settings when it starts, so the session is left as it was.
+    """
+    conf = stream.sparkSession.conf
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if conf.get(_STATE_STORE, None):
+        return writer.start()
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(_STATE_STORE)
+
 
 def _batch_writer(path: str, transform=None, partition_by: tuple[str, ...] = ()):
     """``foreachBatch`` function writing each batch to ``path/batch_id=<n>`` (overwrite)."""
@@ -60,6 +86,11 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _latest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     """Latest update per key of an update log (highest batch id)."""
     w = Window.partitionBy(*key).orderBy(F.col(BATCH).desc())
@@ -73,18 +104,14 @@ def ingest_stream(posts: DataFrame, out_path: str, checkpoint: str, available_no
     """Start the message ingest over a stream of landed posts.
 
     A payload_id seen in any earlier micro-batch is dropped by streaming
-    deduplication (its id is kept in the state store). Each batch writes the
-    full ingest outcome to ``out_path/outcomes`` and accepted rows, partitioned
-    by UTC date, to ``out_path/observations``; rejected rows also go to
-    ``out_path/quarantine``.
+    deduplication. Accepted rows go to ``out_path/observations``, partitioned by UTC
+    date, and rejected rows to ``out_path/quarantine``.
     """
-    unique = posts.dropDuplicates(["payload_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         outcome = ing.ingest_posts(batch).persist()
         try:
             tag = f"{BATCH}={batch_id}"
-            outcome.write.mode("overwrite").parquet(os.path.join(out_path, "outcomes", tag))
             (
                 ing.accepted_rows(outcome)
                 .withColumn("obs_date", utc_day(F.col("timestamp_utc")))
@@ -96,14 +123,22 @@ def ingest_stream(posts: DataFrame, out_path: str, checkpoint: str, available_no
         finally:
             outcome.unpersist()
 
-    writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(posts.dropDuplicates(["payload_id"]), write, checkpoint, available_now)
 
 
 def read_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The ingest outcome table written by :func:`ingest_stream` under ``root``."""
-    return _read_log(spark, os.path.join(root, "outcomes"), schemas.INGEST_SCHEMA).drop(BATCH)
+    """Accepted and rejected rows written by :func:`ingest_stream` under ``root``."""
+    fields = {f.name: f for f in schemas.INGEST_SCHEMA}
+    accepted = _read_log(
+        spark, os.path.join(root, "observations"), T.StructType([fields[c] for c in schemas.OBSERVATION_COLUMNS])
+    )
+    rejected = _read_log(
+        spark, os.path.join(root, "quarantine"), T.StructType([fields[c] for c in ("payload_id", "station_id", "error_code")])
+    )
+    rows = accepted.withColumn("status", F.lit("ok")).unionByName(
+        rejected.withColumn("status", F.lit("error")), allowMissingColumns=True
+    )
+    return rows.select(*fields)
 
 
 def stream_logger_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,9 +173,7 @@ def decode_stream(responses: DataFrame, out_path: str, checkpoint: str, availabl
         finally:
             decoded.unpersist()
 
-    writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(unique, write, checkpoint, available_now)
 
 
 DECODED_SCHEMA = T.StructType(
@@ -173,30 +206,24 @@ def stream_poll_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- live aggregates
 
 
-def _accepted_stream(posts: DataFrame) -> DataFrame:
-    unique = posts.dropDuplicates(["payload_id"])
-    return ing.accepted_rows(ing.ingest_posts(unique)).filter(F.col("station_id").isNotNull())
+def _accepted(posts: DataFrame) -> DataFrame:
+    """Accepted rows with a sender. Callers spread the messages first: a micro-batch may be a single file."""
+    return ing.accepted_rows(ing.ingest_posts(posts)).filter(F.col("station_id").isNotNull())
 
 
-def hourly_means_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def hourly_means_stream(posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Hourly per-station means kept up to date; late messages update their window.
 
     Spark's streaming aggregation holds one running state per (station,
     hour) and emits changed windows each micro-batch (update mode).
     """
-    agg = _accepted_stream(posts).groupBy("station_id", utc_hour(F.col("timestamp_utc")).alias("window_start")).agg(
+    agg = _accepted(posts.dropDuplicates(["payload_id"])).groupBy("station_id", utc_hour(F.col("timestamp_utc")).alias("window_start")).agg(
         F.count("*").alias("n_rows"),
         F.avg(non_nan(F.col("temperature"))).alias("temperature_mean"),
         F.avg(non_nan(F.col("humidity"))).alias("humidity_mean"),
         F.max(non_nan(F.col("wind_speed"))).alias("wind_speed_max"),
     )
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(agg, _batch_writer(os.path.join(root, "log")), checkpoint, available_now, "update")
 
 
 def read_hourly_means(spark: SparkSession, root: str) -> DataFrame:
@@ -207,12 +234,11 @@ def read_hourly_means(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly means per station from the message stream (final state)."""
     root = scratch_dir(spark, "stream_hourly_means")
-    run_until_idle(hourly_means_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                             os.path.join(root, "_checkpoint")))
+    run_until_idle(hourly_means_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
     return read_hourly_means(spark, root)
 
 
-def reject_counts_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def reject_counts_stream(posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running rejected and total message counts per UTC hour and error code."""
     codes = [ing.BAD_ENCODING, ing.BAD_TOKEN, ing.BAD_NUMBER]
     checked = ing.error_codes(posts.dropDuplicates(["payload_id"]))
@@ -227,13 +253,7 @@ def reject_counts_stream(posts: DataFrame, out_path: str, checkpoint: str) -> St
             F.inline(F.array(*[F.struct(F.lit(c).alias("error_code"), F.col(c).alias("n_rejected")) for c in codes])),
         )
 
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_path, stack))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(agg, _batch_writer(os.path.join(root, "log"), stack), checkpoint, available_now, "update")
 
 
 def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -245,32 +265,25 @@ def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per error code and hour from the message stream (final state)."""
     root = scratch_dir(spark, "stream_reject_counts")
-    run_until_idle(reject_counts_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                              os.path.join(root, "_checkpoint")))
+    run_until_idle(reject_counts_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
     return read_reject_counts(spark, root)
 
 
-def latest_observation_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def latest_observation_stream(posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Current row per station: the accepted row with the greatest (time, payload_id).
 
     ``max_by`` keeps one candidate per station in state, so an older late
-    message never replaces a newer row.
+    message never replaces a newer row, and a replayed one changes nothing.
     """
     cols = ["payload_id", "timestamp_utc", "temperature", "humidity", "wind_speed", "dewpoint_temp"]
-    agg = _accepted_stream(posts).groupBy("station_id").agg(
+    agg = _accepted(posts.repartition("payload_id")).groupBy("station_id").agg(
         F.max_by(F.struct(*cols), F.struct("timestamp_utc", "payload_id")).alias("row")
     )
 
     def flatten(batch: DataFrame) -> DataFrame:
         return batch.select("station_id", *[F.col("row")[c].alias(c) for c in cols])
 
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_path, flatten))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(agg, _batch_writer(os.path.join(root, "log"), flatten), checkpoint, available_now, "update")
 
 
 def read_latest_observation(spark: SparkSession, root: str) -> DataFrame:
@@ -281,183 +294,99 @@ def read_latest_observation(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_observation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest accepted observation per station from the message stream (final state)."""
     root = scratch_dir(spark, "stream_latest_observation")
-    run_until_idle(latest_observation_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                                   os.path.join(root, "_checkpoint")))
+    run_until_idle(latest_observation_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
     return read_latest_observation(spark, root)
 
 
 # ---------------------------------------------------------------- resends
 
 
-def _decisions(groups: DataFrame, window_us: int = 60_000_000) -> DataFrame:
-    """Keep/resend decision for every copy of the updated (station, body) groups.
+RESEND_US = 60 * MICROS_PER_SECOND
+_COPIES = ["station_id", "digest", "slot_us", "alone"]
+
+
+def _slot_start(us: Column, length_us: int) -> Column:
+    return us - F.pmod(us, F.lit(length_us))
+
+
+def _copy_spans(posts: DataFrame) -> DataFrame:
+    """First and last copy of each body per station and minute.
 
-    Copies are ordered by (arrival, payload_id); a copy arriving at most
-    ``window_us`` after the previous copy of its group is a resend. Messages
-    without a sender are always kept.
+    Copies in the same minute follow each other within 60 seconds, so only the first
+    can be no resend, and whether it is one depends on the last copy of the minute before.
+    A message without sender or time is never a resend and stands ``alone``.
     """
-    ordered = groups.select("station_id", "body", F.array_sort("copies").alias("copies"))
-    flagged = ordered.select(
-        "station_id",
-        "body",
-        F.transform(
-            "copies",
-            lambda c, i: F.struct(
-                c["payload_id"].alias("payload_id"),
-                c["received_us"].alias("received_us"),
-                (
-                    F.col("station_id").isNull()
-                    | (i == 0)
-                    | (c["received_us"] - F.get(F.col("copies"), i - 1)["received_us"] > F.lit(window_us))
-                ).alias("keep"),
-            ),
-        ).alias("d"),
-    )
-    return flagged.select("station_id", "body", F.inline("d")).select(
-        "payload_id", "station_id", "received_us", "body", "keep"
+    at = F.unix_micros("received_at")
+    alone = F.when(F.col("station_id").isNull() | at.isNull(), F.col("payload_id"))
+    return posts.groupBy(
+        "station_id", F.sha2("body", 256).alias("digest"), _slot_start(at, RESEND_US).alias("slot_us"), alone.alias("alone")
+    ).agg(
+        F.min(F.struct(at.alias("received_us"), "payload_id")).alias("first"),
+        F.max(at).alias("last_us"),
+        F.any_value("body").alias("body"),
     )
 
 
-def dedup_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Drop replayed rows and resent messages from the message stream.
+def dedup_stream(posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log what tells replayed rows and resent messages from new ones.
 
-    Copies of one message share station and body. A streaming aggregation
-    keeps, per (station, body digest), the set of (arrival, payload_id) of
-    its copies in the state store, so decisions are exact whatever the
-    arrival order; each micro-batch re-decides only the groups it touched.
-    Decisions go to an update log; the landing table is the latest decision
-    per payload_id with ``keep`` true.
+    Per sender, body and minute a micro-batch writes one row, however many copies came.
     """
-    keyed = posts.select(
-        "station_id",
-        F.sha2(F.col("body"), 256).alias("digest"),
-        F.struct(F.unix_micros(F.col("received_at")).alias("received_us"), "payload_id").alias("copy"),
-        "body",
-    )
-    groups = keyed.groupBy("station_id", "digest").agg(
-        F.collect_set("copy").alias("copies"), F.first("body").alias("body")
-    )
-    return (
-        groups.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_path, _decisions))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(posts, _batch_writer(os.path.join(root, "log"), _copy_spans), checkpoint, available_now)
 
 
 def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """The landing table: latest decision per payload_id, kept rows only."""
-    latest = _latest_per_key(_read_log(spark, os.path.join(root, "log")), ["payload_id"])
-    return latest.filter(F.col("keep")).select(
-        "payload_id", "station_id", F.timestamp_micros(F.col("received_us")).alias("received_at"), "body"
+    """The landed messages without replays and resends."""
+    log = _read_log(spark, os.path.join(root, "log"))
+    before = log.filter(F.col("alone").isNull()).select(
+        "station_id", "digest", (F.col("slot_us") + RESEND_US).alias("slot_us"), "alone", F.col("last_us").alias("before_us")
+    )
+    slots = log.drop("last_us", BATCH).unionByName(before, allowMissingColumns=True).groupBy(*_COPIES).agg(
+        F.min("first").alias("first"), F.any_value("body", True).alias("body"), F.max("before_us").alias("before_us")
+    )
+    resent = F.col("first.received_us") - F.col("before_us") <= RESEND_US
+    return slots.filter(F.col("first").isNotNull() & ~F.coalesce(resent, F.lit(False))).select(
+        "first.payload_id", "station_id", F.timestamp_micros("first.received_us").alias("received_at"), "body"
     )
 
 
 def stream_dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The message stream landed exactly once, without replays and resends (final table)."""
     root = scratch_dir(spark, "stream_dedup_posts")
-    run_until_idle(dedup_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                      os.path.join(root, "_checkpoint")))
-    return read_deduplicated(spark, root)
+    run_until_idle(dedup_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
+    return _written(read_deduplicated(spark, root), os.path.join(root, "landed"))
 
 
 # ---------------------------------------------------------------- gap alerts
 
 
-_INTERVAL_STATE = "starts array<bigint>, ends array<bigint>"
-_ALERTS = "station_id long, gap_start_us long, gap_end_us long"
-
+GAP_SECONDS = 300
 
-def _merge_intervals(key, batches, state, max_gap_us: int = 300_000_000):
-    """Covered intervals of one station; a gap is the space between two intervals.
 
-    State holds only the intervals (one per outage plus one), not the
-    readings, so it stays small for any history length.
-    """
-    points = []
-    for pdf in batches:
-        points.extend(pdf["ts_us"].tolist())
-    spans = [(p, p) for p in points]
-    if state.exists:
-        starts, ends = state.get
-        spans.extend(zip(starts, ends))
-    spans.sort()
-    merged = []
-    for s, e in spans:
-        if merged and s - merged[-1][1] <= max_gap_us:
-            if e > merged[-1][1]:
-                merged[-1][1] = e
-        else:
-            merged.append([s, e])
-    state.update(([m[0] for m in merged], [m[1] for m in merged]))
-    station = None if pd.isna(key[0]) else int(key[0])
-    rows = [(station, merged[i][1], merged[i + 1][0]) for i in range(len(merged) - 1)]
-    # A station with no gap left emits one empty marker so older alerts retract.
-    rows = rows or [(station, None, None)]
-    yield pd.DataFrame(rows, columns=["station_id", "gap_start_us", "gap_end_us"])
-
-
-def gap_alert_stream(posts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Alerts for silences over five minutes in each station's accepted messages.
-
-    Each update carries the station's full current alert list, so alerts
-    made obsolete by a late message disappear from the latest state.
-    """
-    times = _accepted_stream(posts).select("station_id", F.unix_micros(F.col("timestamp_utc")).alias("ts_us"))
-    alerts = times.groupBy("station_id").applyInPandasWithState(
-        _merge_intervals, _ALERTS, _INTERVAL_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def _time_spans(posts: DataFrame) -> DataFrame:
+    """First and last accepted reading per station and slot of the alert's length; no gap fits into a slot."""
+    slot = _slot_start(F.unix_micros("timestamp_utc"), GAP_SECONDS * MICROS_PER_SECOND)
+    return _accepted(posts.repartition("payload_id")).groupBy("station_id", slot.alias("slot_us")).agg(
+        F.min("timestamp_utc").alias("first_at"), F.max("timestamp_utc").alias("last_at")
     )
 
 
+def gap_alert_stream(posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log when each station was heard, for alerts on silences of over five minutes."""
+    return _start(posts, _batch_writer(os.path.join(root, "log"), _time_spans), checkpoint, available_now)
+
+
 def read_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Current alerts: each station's alert list from its latest update."""
-    log = _read_log(spark, os.path.join(root, "log"))
-    w = Window.partitionBy("station_id")
-    latest = log.withColumn("__last", F.max(BATCH).over(w)).filter(F.col(BATCH) == F.col("__last"))
-    return latest.filter(F.col("gap_start_us").isNotNull()).select(
-        "station_id",
-        F.timestamp_micros(F.col("gap_start_us")).alias("gap_start"),
-        F.timestamp_micros(F.col("gap_end_us")).alias("gap_end"),
-        ((F.col("gap_end_us") - F.col("gap_start_us")) / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
+    """Alerts that still hold: a late message inside a gap takes its alert back."""
+    slots = _read_log(spark, os.path.join(root, "log")).groupBy("station_id", "slot_us").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
+    heard = slots.select("station_id", F.explode(F.array("first_at", "last_at")).alias("timestamp_utc"))
+    return reporting_gaps(heard, GAP_SECONDS)
 
 
 def stream_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current gap alerts per station after consuming the whole message stream."""
     root = scratch_dir(spark, "stream_gap_alerts")
-    run_until_idle(gap_alert_stream(read_stream(spark, base_dir, "logger_posts"), os.path.join(root, "log"),
-                          os.path.join(root, "_checkpoint")))
-    return read_gap_alerts(spark, root)
-
-
-def hourly_means_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """:func:`hourly_means_stream` writing its update log under ``root``."""
-    return hourly_means_stream(posts, os.path.join(root, "log"), checkpoint)
-
-
-def reject_counts_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """:func:`reject_counts_stream` writing its update log under ``root``."""
-    return reject_counts_stream(posts, os.path.join(root, "log"), checkpoint)
-
-
-def latest_observation_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """:func:`latest_observation_stream` writing its update log under ``root``."""
-    return latest_observation_stream(posts, os.path.join(root, "log"), checkpoint)
-
-
-def dedup_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """:func:`dedup_stream` writing its decision log under ``root``."""
-    return dedup_stream(posts, os.path.join(root, "log"), checkpoint)
-
-
-def gap_alert_stream_at(posts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """:func:`gap_alert_stream` writing its alert log under ``root``."""
-    return gap_alert_stream(posts, os.path.join(root, "log"), checkpoint)
+    run_until_idle(gap_alert_stream(read_stream(spark, base_dir, "logger_posts"), root, os.path.join(root, "_checkpoint")))
+    return _written(read_gap_alerts(spark, root), os.path.join(root, "alerts"))

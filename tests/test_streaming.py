@@ -71,7 +71,7 @@ def _accepted(spark, base):
 
 
 def test_hourly_means_stream(spark, sf_small):
-    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.hourly_means_stream_at)
+    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.hourly_means_stream)
     want = _accepted(spark, sf_small).groupBy("station_id", utc_hour(F.col("timestamp_utc")).alias("window_start")).agg(
         F.count("*").alias("n_rows"),
         F.avg(F.when(~F.isnan("temperature"), F.col("temperature"))).alias("temperature_mean"),
@@ -82,7 +82,7 @@ def test_hourly_means_stream(spark, sf_small):
 
 
 def test_reject_counts_stream(spark, sf_small):
-    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.reject_counts_stream_at)
+    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.reject_counts_stream)
     posts = P.distinct_posts(spark, sf_small)
     checked = ing.error_codes(posts).withColumn("hour", utc_hour(F.col("received_at")))
     totals = checked.groupBy("hour").agg(F.count("*").alias("n_total"))
@@ -96,7 +96,7 @@ def test_reject_counts_stream(spark, sf_small):
 
 
 def test_latest_observation_stream(spark, sf_small):
-    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.latest_observation_stream_at)
+    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.latest_observation_stream)
     cols = ["payload_id", "timestamp_utc", "temperature", "humidity", "wind_speed", "dewpoint_temp"]
     want = _accepted(spark, sf_small).groupBy("station_id").agg(
         F.max_by(F.struct(*cols), F.struct("timestamp_utc", "payload_id")).alias("r")
@@ -105,7 +105,7 @@ def test_latest_observation_stream(spark, sf_small):
 
 
 def test_dedup_stream(spark, sf_small):
-    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.dedup_stream_at)
+    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.dedup_stream)
     posts = P.distinct_posts(spark, sf_small)
     resends = P.resend_detection(spark, sf_small).select("payload_id")
     want = posts.join(resends, "payload_id", "left_anti")
@@ -115,7 +115,7 @@ def test_dedup_stream(spark, sf_small):
 def test_gap_alert_stream(spark, sf_small):
     from cirrus.operators.sequences import reporting_gaps
 
-    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.gap_alert_stream_at)
+    root = _run_twice(spark, sf_small, "logger_posts", "payload_id", J.gap_alert_stream)
     want = reporting_gaps(_accepted(spark, sf_small), 300)
     assert_same_rows(spark_frame(J.read_gap_alerts(spark, root)), spark_frame(want))
 
@@ -125,3 +125,38 @@ def test_gap_alert_stream(spark, sf_small):
 )
 def test_registered_stream_jobs_run(spark, sf_tiny, name):
     assert getattr(J, name)(spark, sf_tiny).count() > 0
+
+
+def _posts(spark, rows):
+    frame = spark.createDataFrame(rows, "payload_id long, station_id long, seconds double, body string")
+    return frame.select(
+        "payload_id", "station_id", F.timestamp_micros((F.col("seconds") * 1_000_000).cast("long")).alias("received_at"),
+        F.col("body").cast("binary").alias("body"),
+    )
+
+
+def test_repeated_body_keeps_one_log_row_per_minute(spark, workdir):
+    """A body sent every second takes one row per minute, and senders or times that are missing lose nothing."""
+    made_up = [(i, 1, float(i), "AirT_C=1") for i in range(600)]
+    made_up += [(1000, 1, 659.0, "AirT_C=1"), (1001, 1, 719.0, "AirT_C=1"), (1002, 1, 779.5, "AirT_C=1")]
+    made_up += [(2000 + i, None, 5.0, "AirT_C=1") for i in range(3)] + [(3000 + i, 2, None, "AirT_C=1") for i in range(3)]
+    landing = os.path.join(workdir, "landing")
+    _posts(spark, made_up + made_up[:50]).repartition(5).write.parquet(os.path.join(landing, "logger_posts.parquet"))
+    root = os.path.join(workdir, "out")
+    stream = read_stream(spark, landing, "logger_posts", max_files_per_trigger=5)
+    J.run_until_idle(J.dedup_stream(stream, root, os.path.join(root, "_checkpoint")))
+    assert spark.read.parquet(os.path.join(root, "log")).filter("station_id = 1").count() == 13  # minutes 0 to 12
+    kept = {r.payload_id for r in J.read_deduplicated(spark, root).collect()}
+    assert kept == {0, 1002, 2000, 2001, 2002, 3000, 3001, 3002}
+    resent = {r.payload_id for r in P.resend_detection(spark, landing).collect()}
+    assert resent == {r[0] for r in made_up} - kept
+
+
+def test_state_lies_in_rocksdb_and_the_session_stays_as_it_was(spark, sf_tiny, workdir):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    query = J.ingest_stream(read_stream(spark, sf_tiny, "logger_posts"), workdir, os.path.join(workdir, "_checkpoint"))
+    query.awaitTermination()
+    stored = spark.read.text(os.path.join(workdir, "_checkpoint", "offsets")).filter(F.col("value").contains("RocksDB"))
+    assert stored.count() > 0
+    assert spark.conf.get(setting) == before
