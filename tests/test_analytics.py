@@ -256,6 +256,38 @@ def test_nowcast_beats_persistence(spark, data_root, folder):
     assert error(got.get) <= 0.95 * error(lambda k: want[k][1])
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows that an executed physical plan sent from task to task."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_nowcast_features_of_long_series(spark):
+    from cirrus.operators import models
+
+    start = datetime.datetime(2026, 1, 1)
+    hour = datetime.timedelta(hours=1)
+    # Two stations over 60 days, each with a hole of five hours in every 45.
+    means = {(s, start + i * hour): float((i * i + 7 * s) % 101) for s in (1, 2) for i in range(60 * 24) if (i // 5 + s) % 9}
+    hourly = spark.createDataFrame([(*k, y) for k, y in means.items()], "station_id long, window_start timestamp, y double")
+    features = models.nowcast_features(hourly.repartition(8, "window_start"))
+    got = {(r.station_id, r.window_start): r for r in features.collect()}
+    assert got.keys() == {(s, t) for s, t in means if (s, t - hour) in means}
+    lags = {"trend": (1, 2), "trend_before": (2, 3), "yesterday": (24, 25), "day_before": (48, 49), "level_yesterday": (25, 1), "next_yesterday": (23, 24)}
+    for (s, t), r in got.items():
+        assert (r.y, r.lag1, r.rise) == (means[s, t], means[s, t - hour], means[s, t] - means[s, t - hour])
+        for name, pair in lags.items():
+            later, earlier = (means.get((s, t - n * hour)) for n in pair)
+            assert r[name] == (0.0 if later is None or earlier is None else later - earlier)
+    # Once by the repartition above, and little more than once by the features.
+    assert 2 * len(means) <= _shuffled_rows(features._jdf.queryExecution().executedPlan()) <= 2.5 * len(means)
+
+
 def test_clusters_cover_all_stations(spark, sf_small):
     rows = O.station_climate_clusters(spark, sf_small).collect()
     assert len(rows) == spark.read.parquet(os.path.join(sf_small, "stations.parquet")).count()
