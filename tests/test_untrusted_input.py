@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.html import image_sources
 from cirrus.functions.jsontext import is_json
-from cirrus.functions.urls import resolve
+from cirrus.functions.urls import resolve_url
 from cirrus.operators.ingest import ingest_posts
 from cirrus.operators.quality import sigma_clip_daily
 from cirrus.operators.records import decode_responses
@@ -45,7 +45,7 @@ def test_unfinished_pages(page, sources):
 
 
 def test_malformed_addresses(spark):
-    assert resolve("http://a.example/x/", "//[bad/IDY2.png") is None
+    assert spark.range(1).select(resolve_url(F.lit("http://a.example/x/"), F.lit("//[bad/IDY2.png"))).first()[0] is None
     assert web_host("http://[bad") == web_host("file:///etc/hosts") == "" and web_host("HTTP://A.example/x y") == "a.example"
     urls = ["http://[bad/a.png", "file://a.example/x", "http://a.example/white space"]
     links = spark.createDataFrame([(u,) for u in urls], "url string")
